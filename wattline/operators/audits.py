@@ -91,3 +91,16 @@ def poll_sample(polls: DataFrame, fraction: float = 0.01, seed: int = 0) -> Data
 
 def valid_share(x: F.Column) -> F.Column:
     return C.share_ok(x)
+
+
+# Reference SQL (DuckDB, over a view named polls) stating what the report
+# above returns; tests compare the report with it.
+
+DUPLICATE_DELIVERIES_SQL = """
+WITH p AS (
+  SELECT series_id, CAST(timezone('UTC', fetched_at) AS DATE) AS date, poll_id, count(*) AS copies
+  FROM polls GROUP BY 1, 2, 3)
+SELECT series_id, date, count(*) AS polls, sum(copies) AS deliveries,
+       count(*) FILTER (WHERE copies > 1) AS redelivered, sum(copies) - count(*) AS extra_copies
+FROM p GROUP BY 1, 2
+"""

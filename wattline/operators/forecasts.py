@@ -173,3 +173,92 @@ def daily_profile_model(history: pd.DataFrame, horizon: int) -> pd.DataFrame:
     hs = range(1, horizon + 1)
     preds = [by_hour.get((last + pd.Timedelta(hours=h)).hour, history["value"].iloc[-1]) for h in hs]
     return pd.DataFrame({"h": list(hs), "predicted": preds})
+
+
+# Reference SQL (DuckDB, over views named predictions and grid_telemetry)
+# stating what the reports above return; tests compare each report with it.
+
+_METRIC_VALUES_SQL = """
+WITH t AS (
+  SELECT id, series_id, date_trunc('hour', timezone('UTC', "timestamp")) AS hour, overall_intensity,
+         fuel_gas_perc, fuel_nuclear_perc, fuel_wind_perc, fuel_solar_perc,
+         row_number() OVER (PARTITION BY series_id, date_trunc('hour', timezone('UTC', "timestamp"))
+                            ORDER BY id) AS rn
+  FROM grid_telemetry),
+c AS (SELECT * FROM t WHERE rn = 1),
+mv AS (
+  SELECT series_id, 'intensity' AS metric, hour, CAST(overall_intensity AS DOUBLE) AS value FROM c UNION ALL
+  SELECT series_id, 'gas', hour, fuel_gas_perc FROM c UNION ALL
+  SELECT series_id, 'nuclear', hour, fuel_nuclear_perc FROM c UNION ALL
+  SELECT series_id, 'wind', hour, fuel_wind_perc FROM c UNION ALL
+  SELECT series_id, 'solar', hour, fuel_solar_perc FROM c),
+v AS (SELECT * FROM mv WHERE value IS NOT NULL)
+"""
+
+LATEST_FORECAST_SQL = """
+WITH p AS (
+  SELECT DISTINCT series_id, metric, timezone('UTC', issued_at) AS issued_at,
+         timezone('UTC', target_time) AS target_time, predicted
+  FROM predictions WHERE predicted IS NOT NULL AND issued_at < target_time),
+r AS (SELECT *, row_number() OVER (PARTITION BY series_id, metric, target_time ORDER BY issued_at DESC) AS rn FROM p)
+SELECT series_id, metric, issued_at, target_time, predicted,
+       CAST(floor(epoch(target_time - issued_at) / 3600) AS INTEGER) AS lead_hours
+FROM r WHERE rn = 1
+"""
+
+BACKFILLED_PREDICTIONS_SQL = """
+SELECT DISTINCT series_id, metric, timezone('UTC', issued_at) AS issued_at, timezone('UTC', target_time) AS target_time,
+       predicted, CAST(floor(epoch(issued_at - target_time) / 3600) AS INTEGER) AS hours_late
+FROM predictions WHERE issued_at >= target_time
+"""
+
+ACTUAL_VS_PREDICTED_SQL = _METRIC_VALUES_SQL + f""",
+lf AS ({LATEST_FORECAST_SQL})
+SELECT lf.series_id, lf.metric, lf.target_time, lf.issued_at, lf.lead_hours, lf.predicted, v.value AS actual,
+       v.value - lf.predicted AS error
+FROM lf JOIN v ON v.series_id = lf.series_id AND v.metric = lf.metric AND v.hour = lf.target_time
+"""
+
+FORECAST_ERROR_SUMMARY_SQL = f"""
+WITH e AS ({ACTUAL_VS_PREDICTED_SQL})
+SELECT series_id, metric, count(*) AS n, avg(abs(error)) AS mae, sqrt(avg(error * error)) AS rmse, avg(error) AS bias
+FROM e GROUP BY 1, 2
+"""
+
+FORECAST_ERROR_BY_LEAD_SQL = f"""
+WITH e AS ({ACTUAL_VS_PREDICTED_SQL})
+SELECT metric, lead_hours, count(*) AS n, avg(abs(error)) AS mae, sqrt(avg(error * error)) AS rmse, avg(error) AS bias
+FROM e GROUP BY 1, 2
+"""
+
+FORECAST_COVERAGE_SQL = _METRIC_VALUES_SQL + f""",
+lf AS ({LATEST_FORECAST_SQL})
+SELECT v.series_id, v.metric, CAST(v.hour AS DATE) AS date, count(*) AS stored_hours,
+       count(lf.predicted) AS forecast_hours, count(lf.predicted) / count(*) AS coverage
+FROM v LEFT JOIN lf ON v.series_id = lf.series_id AND v.metric = lf.metric AND v.hour = lf.target_time
+GROUP BY 1, 2, 3
+"""
+
+SEASONAL_NAIVE_BACKTEST_SQL = _METRIC_VALUES_SQL + """
+SELECT a.series_id, a.metric, count(*) AS n, avg(abs(a.value - b.value)) AS mae,
+       sqrt(avg((a.value - b.value) * (a.value - b.value))) AS rmse, avg(a.value - b.value) AS bias
+FROM v a JOIN v b ON a.series_id = b.series_id AND a.metric = b.metric AND b.hour = a.hour - INTERVAL 24 HOUR
+GROUP BY 1, 2
+"""
+
+
+def seasonal_naive_sql(horizon: int = SEASON_HOURS) -> str:
+    """Reference SQL of the seasonal naive forecast issued at each series' latest canonical hour."""
+    return _METRIC_VALUES_SQL + f""",
+i AS (SELECT series_id, max(hour) AS issued_at FROM c GROUP BY 1),
+s AS (SELECT i.series_id, i.issued_at, h,
+             i.issued_at + h * INTERVAL 1 HOUR AS target_time,
+             i.issued_at + (h - 24 * CAST(ceil(h / 24.0) AS INTEGER)) * INTERVAL 1 HOUR AS base_time
+      FROM i, range(1, {horizon} + 1) r(h))
+SELECT s.series_id, v.metric, s.issued_at, s.target_time, v.value AS predicted
+FROM s JOIN v ON v.series_id = s.series_id AND v.hour = s.base_time
+"""
+
+
+FORECAST_SQL = seasonal_naive_sql(SEASON_HOURS)
+FORECAST_MULTI_DAY_SQL = seasonal_naive_sql(72)

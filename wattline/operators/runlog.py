@@ -56,3 +56,32 @@ def missed_runs(runs: DataFrame) -> DataFrame:
     return counted.select("series_id", "date", "runs", "slots_filled",
                           (F.lit(SLOTS_PER_DAY) - F.col("slots_filled")).cast("int").alias("slots_missed"),
                           "failed")
+
+
+# Reference SQL (DuckDB, over a view named etl_runs) stating what the reports
+# above return; tests compare each report with it.
+
+RUN_HEALTH_DAILY_SQL = """
+SELECT CAST(timezone('UTC', run_timestamp) AS DATE) AS date, status, count(*) AS runs,
+       count(DISTINCT series_id) AS series, CAST(coalesce(sum(rows_inserted), 0) AS BIGINT) AS rows_inserted,
+       avg(execution_time_ms) AS avg_ms, max(execution_time_ms) AS max_ms
+FROM etl_runs GROUP BY 1, 2
+"""
+
+RUN_ERROR_CATEGORIES_SQL = """
+SELECT status, split_part(error_message, chr(10), 1) AS head, count(*) AS runs,
+       count(DISTINCT series_id) AS series, count(*) FILTER (WHERE contains(error_message, chr(10))) AS with_trace,
+       timezone('UTC', min(run_timestamp)) AS first_seen, timezone('UTC', max(run_timestamp)) AS last_seen
+FROM etl_runs WHERE error_message IS NOT NULL GROUP BY 1, 2
+"""
+
+MISSED_RUNS_SQL = """
+WITH r AS (
+  SELECT series_id, CAST(timezone('UTC', run_timestamp) AS DATE) AS date, status,
+         CAST(floor((epoch(timezone('UTC', run_timestamp)) % 86400) / 1800) AS INTEGER) AS slot
+  FROM etl_runs)
+SELECT series_id, date, count(*) AS runs, CAST(count(DISTINCT slot) AS INTEGER) AS slots_filled,
+       CAST(48 - count(DISTINCT slot) AS INTEGER) AS slots_missed,
+       count(*) FILTER (WHERE status IN ('failure', 'partial')) AS failed
+FROM r GROUP BY 1, 2
+"""

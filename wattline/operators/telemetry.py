@@ -248,3 +248,156 @@ def metric_values(canonical: DataFrame) -> DataFrame:
                             for m, c in METRIC_COLUMNS.items()])).alias("mv"))
     return long.select("series_id", F.col("mv.metric").alias("metric"), "timestamp",
                        F.col("mv.value").alias("value")).filter(F.col("value").isNotNull())
+
+
+# Reference SQL (DuckDB, over a view named grid_telemetry) stating what the
+# reports above return; tests compare each report with it.
+
+CANONICAL_HOURS_SQL = """
+WITH t AS (
+  SELECT id, series_id, date_trunc('hour', timezone('UTC', "timestamp")) AS hour,
+         overall_intensity, fuel_gas_perc, fuel_nuclear_perc, fuel_wind_perc, fuel_solar_perc
+  FROM grid_telemetry),
+r AS (
+  SELECT *, row_number() OVER (PARTITION BY series_id, hour ORDER BY id) AS rn,
+         count(*) OVER (PARTITION BY series_id, hour) AS n
+  FROM t)
+SELECT id, series_id, hour AS "timestamp", overall_intensity, fuel_gas_perc, fuel_nuclear_perc,
+       fuel_wind_perc, fuel_solar_perc, n - 1 AS dropped
+FROM r WHERE rn = 1
+"""
+
+HOUR_OCCUPANCY_SQL = """
+SELECT series_id, date_trunc('hour', timezone('UTC', "timestamp")) AS hour, count(*) AS "rows"
+FROM grid_telemetry GROUP BY 1, 2
+"""
+
+DUPLICATE_HOURS_SQL = """
+SELECT series_id, date_trunc('hour', timezone('UTC', "timestamp")) AS hour, count(*) AS "rows",
+       list(id ORDER BY id) AS ids
+FROM grid_telemetry GROUP BY 1, 2 HAVING count(*) >= 2
+"""
+
+HOUR_COVERAGE_DAILY_SQL = f"""
+WITH c AS ({CANONICAL_HOURS_SQL})
+SELECT series_id, CAST("timestamp" AS DATE) AS date, CAST(count(*) AS INTEGER) AS hours_stored,
+       CAST(24 - count(*) AS INTEGER) AS hours_missing,
+       CAST(count(*) FILTER (WHERE overall_intensity BETWEEN 0 AND 1000) AS INTEGER) AS valid_intensity_hours
+FROM c GROUP BY 1, 2
+"""
+
+DAILY_INTENSITY_STATS_SQL = f"""
+WITH c AS ({CANONICAL_HOURS_SQL})
+SELECT series_id, CAST("timestamp" AS DATE) AS date, count(*) AS hours,
+       count(*) FILTER (WHERE overall_intensity BETWEEN 0 AND 1000) AS valid_hours,
+       min(overall_intensity) FILTER (WHERE overall_intensity BETWEEN 0 AND 1000) AS min_intensity,
+       max(overall_intensity) FILTER (WHERE overall_intensity BETWEEN 0 AND 1000) AS max_intensity,
+       avg(overall_intensity) FILTER (WHERE overall_intensity BETWEEN 0 AND 1000) AS avg_intensity
+FROM c GROUP BY 1, 2
+"""
+
+DIURNAL_PROFILE_SQL = f"""
+WITH c AS ({CANONICAL_HOURS_SQL})
+SELECT series_id, CAST(hour("timestamp") AS INTEGER) AS hour_of_day,
+       count(*) FILTER (WHERE overall_intensity BETWEEN 0 AND 1000) AS n_intensity,
+       avg(overall_intensity) FILTER (WHERE overall_intensity BETWEEN 0 AND 1000) AS avg_intensity,
+       count(*) FILTER (WHERE fuel_wind_perc BETWEEN 0 AND 100 AND fuel_solar_perc BETWEEN 0 AND 100) AS n_renewable,
+       avg(fuel_wind_perc + fuel_solar_perc)
+         FILTER (WHERE fuel_wind_perc BETWEEN 0 AND 100 AND fuel_solar_perc BETWEEN 0 AND 100) AS avg_renewable
+FROM c GROUP BY 1, 2
+"""
+
+RENEWABLE_SHARE_DAILY_SQL = f"""
+WITH c AS ({CANONICAL_HOURS_SQL})
+SELECT series_id, CAST("timestamp" AS DATE) AS date, count(*) AS hours,
+       avg(fuel_wind_perc + fuel_solar_perc) AS avg_renewable, max(fuel_wind_perc + fuel_solar_perc) AS max_renewable
+FROM c WHERE fuel_wind_perc BETWEEN 0 AND 100 AND fuel_solar_perc BETWEEN 0 AND 100
+GROUP BY 1, 2
+"""
+
+INTENSITY_WIND_CORRELATION_SQL = f"""
+WITH c AS ({CANONICAL_HOURS_SQL}),
+s AS (
+  SELECT series_id, count(*) AS n, corr(overall_intensity, fuel_wind_perc) AS r,
+         covar_pop(overall_intensity, fuel_wind_perc) AS cov, var_pop(fuel_wind_perc) AS vx,
+         var_pop(overall_intensity) AS vy
+  FROM c WHERE overall_intensity BETWEEN 0 AND 1000 AND fuel_wind_perc BETWEEN 0 AND 100
+  GROUP BY 1)
+SELECT series_id, n,
+       CASE WHEN n >= 2 AND vx > 0 AND vy > 0 THEN r END AS corr,
+       CASE WHEN n >= 2 AND vx > 0 AND vy > 0 THEN cov / vx END AS slope
+FROM s
+"""
+
+GREENEST_HOURS_SQL = f"""
+WITH c AS ({CANONICAL_HOURS_SQL}),
+r AS (
+  SELECT series_id, CAST("timestamp" AS DATE) AS date, "timestamp" AS hour, overall_intensity,
+         row_number() OVER (PARTITION BY series_id, CAST("timestamp" AS DATE)
+                            ORDER BY overall_intensity, "timestamp") AS rank
+  FROM c WHERE overall_intensity BETWEEN 0 AND 1000)
+SELECT series_id, date, CAST(rank AS INTEGER) AS rank, hour, overall_intensity FROM r WHERE rank <= 3
+"""
+
+INTENSITY_ROLLING_24H_SQL = f"""
+WITH c AS ({CANONICAL_HOURS_SQL}),
+v AS (SELECT series_id, "timestamp" AS hour, overall_intensity FROM c
+      WHERE overall_intensity BETWEEN 0 AND 1000)
+SELECT a.series_id, a.hour, a.overall_intensity, avg(b.overall_intensity) AS avg_24h, count(*) AS n_24h
+FROM v a JOIN v b ON a.series_id = b.series_id
+  AND b.hour > a.hour - INTERVAL 24 HOUR AND b.hour <= a.hour
+GROUP BY 1, 2, 3
+"""
+
+INTENSITY_HOURLY_CHANGE_SQL = f"""
+WITH c AS ({CANONICAL_HOURS_SQL}),
+v AS (SELECT series_id, "timestamp" AS hour, overall_intensity FROM c
+      WHERE overall_intensity BETWEEN 0 AND 1000)
+SELECT a.series_id, a.hour, a.overall_intensity, b.overall_intensity AS previous,
+       a.overall_intensity - b.overall_intensity AS change
+FROM v a JOIN v b ON a.series_id = b.series_id AND b.hour = a.hour - INTERVAL 1 HOUR
+"""
+
+FEED_OUTAGES_SQL = f"""
+WITH c AS ({CANONICAL_HOURS_SQL}),
+n AS (SELECT series_id, "timestamp" AS hour,
+             lead("timestamp") OVER (PARTITION BY series_id ORDER BY "timestamp") AS next_hour
+      FROM c)
+SELECT series_id, hour + INTERVAL 1 HOUR AS gap_start, next_hour - INTERVAL 1 HOUR AS gap_end,
+       CAST(epoch(next_hour - hour) / 3600 - 1 AS INTEGER) AS missing_hours
+FROM n WHERE next_hour > hour + INTERVAL 1 HOUR
+"""
+
+MIX_COMPLETION_SQL = """
+WITH m AS (
+  SELECT id, series_id, timezone('UTC', "timestamp") AS "timestamp",
+         CAST(round(fuel_gas_perc, 3) AS DECIMAL(9,3)) AS gas,
+         CAST(round(fuel_nuclear_perc, 3) AS DECIMAL(9,3)) AS nuclear,
+         CAST(round(fuel_wind_perc, 3) AS DECIMAL(9,3)) AS wind,
+         CAST(round(fuel_solar_perc, 3) AS DECIMAL(9,3)) AS solar
+  FROM grid_telemetry)
+SELECT id, series_id, "timestamp", gas, nuclear, wind, solar,
+       CAST(100 - (coalesce(gas, 0) + coalesce(nuclear, 0) + coalesce(wind, 0) + coalesce(solar, 0))
+            AS DECIMAL(9,3)) AS other,
+       (100 - (coalesce(gas, 0) + coalesce(nuclear, 0) + coalesce(wind, 0) + coalesce(solar, 0))) < 0
+         AS other_negative
+FROM m
+"""
+
+MIX_LONG_SQL = f"""
+WITH m AS ({MIX_COMPLETION_SQL})
+SELECT id, series_id, "timestamp", fuel, share FROM (
+  SELECT id, series_id, "timestamp", 'gas' AS fuel, gas AS share FROM m UNION ALL
+  SELECT id, series_id, "timestamp", 'nuclear', nuclear FROM m UNION ALL
+  SELECT id, series_id, "timestamp", 'wind', wind FROM m UNION ALL
+  SELECT id, series_id, "timestamp", 'solar', solar FROM m UNION ALL
+  SELECT id, series_id, "timestamp", 'other', other FROM m)
+"""
+
+LAST_24H_SQL = """
+WITH a AS (SELECT max("timestamp") AS as_of FROM grid_telemetry)
+SELECT id, series_id, timezone('UTC', "timestamp") AS "timestamp", overall_intensity, fuel_gas_perc,
+       fuel_nuclear_perc, fuel_wind_perc, fuel_solar_perc
+FROM grid_telemetry, a
+WHERE "timestamp" > as_of - INTERVAL 24 HOUR AND "timestamp" <= as_of
+"""
