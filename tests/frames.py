@@ -70,6 +70,8 @@ def spark_rows(df, columns: list[str]) -> list[tuple]:
 
 def assert_same_rows(got: list[tuple], want: list[tuple], key_len: int, label: str = "") -> None:
     """Rows must match one to one by key (the first ``key_len`` fields), values within tolerance."""
+    want = [tuple(_norm(x) for x in r) for r in want]
+
     def key(r):
         return tuple((x is None, x) for x in r[:key_len])
     g = sorted(got, key=key)
