@@ -73,7 +73,7 @@ def assert_same_rows(got: list[tuple], want: list[tuple], key_len: int, label: s
     want = [tuple(_norm(x) for x in r) for r in want]
 
     def key(r):
-        return tuple((x is None, x) for x in r[:key_len])
+        return tuple((x is None, round(x, 6) if isinstance(x, float) else x) for x in r[:key_len])
     g = sorted(got, key=key)
     w = sorted(want, key=key)
     assert len(g) == len(w), f"{label}: {len(g)} rows, expected {len(w)}"
