@@ -22,6 +22,7 @@ CASES = [
     ("intensity_rolling_24h", telemetry.INTENSITY_ROLLING_24H_SQL, 2),
     ("intensity_hourly_change", telemetry.INTENSITY_HOURLY_CHANGE_SQL, 2),
     ("feed_outages", telemetry.FEED_OUTAGES_SQL, 2),
+    ("carbon_weighted_mix_daily", telemetry.CARBON_WEIGHTED_MIX_DAILY_SQL, 2),
     ("mix_completion", telemetry.MIX_COMPLETION_SQL, 1),
     ("mix_long", telemetry.MIX_LONG_SQL, 4),
     ("last_24h", telemetry.LAST_24H_SQL, 1),

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wattline.functions import checks as C
 from wattline.functions import fuels as FU
 from wattline.functions import timestamps as TS
 from wattline.operators.decode import accepted, once_per_poll
@@ -89,10 +88,6 @@ def poll_sample(polls: DataFrame, fraction: float = 0.01, seed: int = 0) -> Data
     return polls.filter(keep).distinct()
 
 
-def valid_share(x: F.Column) -> F.Column:
-    return C.share_ok(x)
-
-
 # Reference SQL (DuckDB, over a view named polls) stating what the report
 # above returns; tests compare the report with it.
 

@@ -195,6 +195,27 @@ def feed_outages(canonical: DataFrame) -> DataFrame:
     )
 
 
+def carbon_weighted_mix_daily(canonical: DataFrame) -> DataFrame:
+    """Per series and day, each tracked share averaged with the hour's intensity as weight.
+
+    Hours with valid intensity and all four shares within 0 to 100 count; a
+    share weighted this way shows which fuels the high-carbon hours lean on.
+    """
+    ok = C.valid_intensity(F.col("overall_intensity"))
+    for c in SHARE_COLUMNS:
+        ok = ok & C.share_ok(F.col(c))
+    w = F.col("overall_intensity").cast("double")
+    rows = canonical.filter(ok).withColumn("date", F.to_date("timestamp"))
+    sums = rows.groupBy("series_id", "date").agg(
+        F.count(F.lit(1)).alias("hours"), F.sum(w).alias("_w"),
+        *[F.sum(w * F.col(c)).alias(f"_{c}") for c in SHARE_COLUMNS])
+    names = {"fuel_gas_perc": "gas", "fuel_nuclear_perc": "nuclear", "fuel_wind_perc": "wind",
+             "fuel_solar_perc": "solar"}
+    return sums.select("series_id", "date", "hours",
+                       *[F.when(F.col("_w") > 0, F.col(f"_{c}") / F.col("_w")).alias(f"weighted_{names[c]}")
+                         for c in SHARE_COLUMNS])
+
+
 def _share_decimal(c: str) -> F.Column:
     return F.round(F.col(c), 3).try_cast(SHARE_DECIMAL)
 
@@ -401,3 +422,20 @@ SELECT id, series_id, timezone('UTC', "timestamp") AS "timestamp", overall_inten
 FROM grid_telemetry, a
 WHERE "timestamp" > as_of - INTERVAL 24 HOUR AND "timestamp" <= as_of
 """
+
+CARBON_WEIGHTED_MIX_DAILY_SQL = f"""
+WITH c AS ({CANONICAL_HOURS_SQL}),
+v AS (SELECT * FROM c WHERE overall_intensity BETWEEN 0 AND 1000 AND fuel_gas_perc BETWEEN 0 AND 100
+        AND fuel_nuclear_perc BETWEEN 0 AND 100 AND fuel_wind_perc BETWEEN 0 AND 100
+        AND fuel_solar_perc BETWEEN 0 AND 100)
+SELECT series_id, CAST("timestamp" AS DATE) AS date, count(*) AS hours,
+       CASE WHEN sum(overall_intensity) > 0 THEN sum(overall_intensity * fuel_gas_perc) / sum(overall_intensity) END
+         AS weighted_gas,
+       CASE WHEN sum(overall_intensity) > 0 THEN sum(overall_intensity * fuel_nuclear_perc) / sum(overall_intensity) END
+         AS weighted_nuclear,
+       CASE WHEN sum(overall_intensity) > 0 THEN sum(overall_intensity * fuel_wind_perc) / sum(overall_intensity) END
+         AS weighted_wind,
+       CASE WHEN sum(overall_intensity) > 0 THEN sum(overall_intensity * fuel_solar_perc) / sum(overall_intensity) END
+         AS weighted_solar
+FROM v GROUP BY 1, 2
+"""

@@ -113,9 +113,9 @@ def new_hours(spark, folder):
 
 
 def run_outcomes(spark, folder):
-    dec = decoded(spark, folder)
-    inserted = hourly.new_hours(hourly.first_per_hour(dec), T.read_telemetry(spark, folder))
-    return hourly.run_outcomes(dec, inserted)
+    facts = hourly.poll_facts(decoded(spark, folder))
+    inserted = hourly.new_hours(hourly.first_per_hour(facts, deduped=True), T.read_telemetry(spark, folder))
+    return hourly.run_outcomes(facts, inserted, deduped=True)
 
 
 def hourly_mix_report(spark, folder):
@@ -220,6 +220,10 @@ def intensity_hourly_change(spark, folder):
     return TM.intensity_hourly_change(canonical(spark, folder))
 
 
+def carbon_weighted_mix_daily(spark, folder):
+    return TM.carbon_weighted_mix_daily(canonical(spark, folder))
+
+
 def feed_outages(spark, folder):
     return TM.feed_outages(canonical(spark, folder))
 
