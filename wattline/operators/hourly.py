@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wattline.operators.decode import accepted, once_per_poll, telemetry_row_columns
+from wattline.operators.decode import once_per_poll, telemetry_row_columns
 
 # Column order of a telemetry row written by this library.
 TELEMETRY_COLUMNS_ORDERED = [
