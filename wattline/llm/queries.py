@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattline.llm import bpe, labels, packing, quality_classifier, toxicity, warc
+from wattline.llm import bpe, labels, near_texts, packing, pii, quality_classifier, quality_rules, secrets, toxicity, warc
+from wattline.llm.stored import stored
 from wattline.session import fresh_dir
 
 #: A document counts as label 1 from this probability on.
@@ -70,3 +71,40 @@ def web_captures(spark: SparkSession, folder: str) -> DataFrame:
         F.col("response.record_type").alias("record_type"),
         F.when(revisit, page_of("response.refers_to").cast("bigint")).alias("refers_to"),
     )
+
+
+def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's text statistics, and whether the quality rules keep it."""
+    documents = table(spark, folder, "documents").select("doc_id", *quality_rules.GROUP, "text")
+    found = stored(quality_rules.statistics(documents), "statistics")
+    columns = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "distance"]
+    return quality_rules.verdicts(found).select(*columns)
+
+
+def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """The secrets in each document: counts and a digest of the known forms, and all spans with the random tokens."""
+    text = F.coalesce("text", F.lit(""))
+    found = {kind: secrets.spans(text, *form) for kind, form in secrets.KNOWN.items()} | {"random": secrets.random_spans(text)}
+    rows = table(spark, folder, "documents").select("doc_id", *(column.alias(kind) for kind, column in found.items()))
+    known = {kind: F.col(kind) for kind in secrets.KNOWN}
+    return rows.select(
+        "doc_id",
+        *(F.size(column).cast("bigint").alias(f"n_{kind}") for kind, column in known.items()),
+        F.sha2(secrets.written(known).cast("binary"), 256).alias("base_sha256"),
+        secrets.written(known | {"random": F.col("random")}).alias("spans"),
+    )
+
+
+def personal_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """The personal data in each document: counts and a digest of the fixed forms, and all spans with those that the trees add."""
+    documents = table(spark, folder, "documents")
+    rows = documents.select("doc_id", pii.fit(documents).find(F.col("text")).alias("found"))
+    known = F.filter("found", lambda span: span["kind"] != "other")
+    written = lambda spans: F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ",")
+    count = lambda kind: F.size(F.filter("found", lambda span: span["kind"] == kind)).cast("bigint").alias(f"n_{kind}")
+    return rows.select("doc_id", *map(count, pii.KINDS[:4]), F.sha2(written(known).cast("binary"), 256).alias("base_sha256"), written("found").alias("spans"))
+
+
+def near_duplicate_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's class of near duplicates, and whether it is the one that stays."""
+    return near_texts.classes(table(spark, folder, "documents"))
