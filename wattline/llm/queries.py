@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattline.llm import bpe, labels, near_texts, packing, pii, quality_classifier, quality_rules, secrets, toxicity, warc
+from wattline.llm import bpe, labels, near_texts, near_vectors, packing, pii, quality_classifier, quality_rules, secrets, toxicity, warc
 from wattline.llm.stored import stored
 from wattline.session import fresh_dir
 
@@ -108,3 +108,8 @@ def personal_spans(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_texts(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's class of near duplicates, and whether it is the one that stays."""
     return near_texts.classes(table(spark, folder, "documents"))
+
+
+def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Each vector's number of links, its component, and whether it is the one that stays."""
+    return near_vectors.link_counts(table(spark, folder, "embeddings"))
