@@ -146,7 +146,7 @@ def classes(documents: DataFrame) -> DataFrame:
     ends = buckets.groupBy("bucket").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
     met = buckets.join(ends, "bucket").selectExpr("doc_id as a", "inline(array(struct(first as b), struct(last as b)))")
     pairs = stored(met.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "pairs")
-    side = lambda name: texts.select(F.col("doc_id").alias(name), F.col("text").alias(f"text_{name}"))
+    side = lambda name: texts.select(F.col("doc_id").alias(name), F.col("text").alias(f"text_{name}"))
 
     def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

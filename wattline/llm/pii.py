@@ -96,7 +96,7 @@ def features(text: str, spans: list[tuple[int, int]]) -> list[list[float]]:
             len(own), sum(map(len, groups)), len(groups), max(map(len, groups), default=0), min(map(len, groups), default=0), own[0] == "+", "(" in own,
             own.count("."), own.count("-") + own.count(" "), sum(c.isalpha() for c in own), "@" in own, CUES.search(before) is not None,
             before[-1:].isalnum(), text[end : end + 1].isalnum(), near, passes_luhn(digits(own)),
-        ])
+        ])
     return rows
 
 

@@ -69,7 +69,7 @@ def statistics(documents: DataFrame, text: str = "text") -> DataFrame:
     )
     # The low bits of a window's code are its place; the mask covers them.
     mask = F.expr("shiftleft(1L, length(bin(size(_words)))) - 1")
-    window = lambda word, k: F.xxhash64(word, F.get("_words", k + 1), F.get("_words", k + 2))
+    window = lambda word, k: F.xxhash64(word, F.get("_words", k + 1), F.get("_words", k + 2))
     hashed = split.select(
         *kept, "word_chars", "n_symbols",
         F.size("_words").cast("bigint").alias("n_words"),
@@ -80,7 +80,7 @@ def statistics(documents: DataFrame, text: str = "text") -> DataFrame:
     )
     codes = F.sort_array(F.transform("_windows", lambda code, k: code.bitwiseAND(F.bitwise_not("_mask")).bitwiseOR(k.cast("bigint"))))
     coded = hashed.withColumn("_codes", codes)
-    same = lambda code, k: F.coalesce(code.bitwiseXOR(F.get("_codes", k)).between(0, F.col("_mask")), F.lit(False))
+    same = lambda code, k: F.coalesce(code.bitwiseXOR(F.get("_codes", k)).between(0, F.col("_mask")), F.lit(False))
     twice = F.filter("_codes", lambda code, k: same(code, k + 1) | same(code, k - 1))
     found = coded.withColumn("_places", F.sort_array(F.transform(twice, lambda code: code.bitwiseAND(F.col("_mask")))))
     three = F.lit(3).cast("bigint")
@@ -139,7 +139,7 @@ def verdicts(rows: DataFrame) -> DataFrame:
     the last estimate makes the next one, which never has a larger determinant. Only sums and quantile sketches per group
     are gathered. The rows are read several times, so store them first.
     """
-    ratio = lambda part, whole: F.coalesce(F.try_divide(F.col(part).cast("double"), F.col(whole)), F.lit(0.0))
+    ratio = lambda part, whole: F.coalesce(F.try_divide(F.col(part).cast("double"), F.col(whole)), F.lit(0.0))
     measured = rows.withColumn("base_failed", base_failed()).withColumns(
         {name: F.coalesce(shape(ratio(*parts)), F.lit(0.0)) for name, (shape, parts, _) in MEASURES.items()}
     )

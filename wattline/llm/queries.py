@@ -62,7 +62,7 @@ def web_captures(spark: SparkSession, folder: str) -> DataFrame:
     warc.write_archives(table(spark, folder, "pages"), path)
     payload = F.col("payload")
     records = warc.read_archives(spark, path).withColumns({"digest": F.sha1(payload), "bytes": F.octet_length(payload)}).drop("payload")
-    page_of = lambda column: F.regexp_extract(column, r"^urn:capture:(-?\d+):", 1)
+    page_of = lambda column: F.regexp_extract(column, r"^urn:capture:(-?\d+):", 1)
     revisit = F.col("response.record_type") == "revisit"
     return warc.captures(records).select(
         page_of("capture_id").cast("bigint").alias("page_id"),
@@ -100,8 +100,8 @@ def personal_spans(spark: SparkSession, folder: str) -> DataFrame:
     documents = table(spark, folder, "documents")
     rows = documents.select("doc_id", pii.fit(documents).find(F.col("text")).alias("found"))
     known = F.filter("found", lambda span: span["kind"] != "other")
-    written = lambda spans: F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ",")
-    count = lambda kind: F.size(F.filter("found", lambda span: span["kind"] == kind)).cast("bigint").alias(f"n_{kind}")
+    written = lambda spans: F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ",")
+    count = lambda kind: F.size(F.filter("found", lambda span: span["kind"] == kind)).cast("bigint").alias(f"n_{kind}")
     return rows.select("doc_id", *map(count, pii.KINDS[:4]), F.sha2(written(known).cast("binary"), 256).alias("base_sha256"), written("found").alias("spans"))
 
 

@@ -46,7 +46,7 @@ def spans(text: Column, pattern: str, group: int = 0, least: int = 1) -> Column:
     """Leftmost, non-overlapping matches whose group has at least so many characters: start, end (exclusive) and the group's text."""
     whole = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     parts = F.arrays_zip(F.split(text, pattern, -1).alias("gap"), whole.alias("match"), F.regexp_extract_all(text, F.lit(pattern), F.lit(group)).alias("value"))
-    size = lambda part: F.length(part).cast("bigint")
+    size = lambda part: F.length(part).cast("bigint")
 
     def placed(parts: Column) -> Column:
         ends = F.aggregate(parts, F.array(F.lit(0).cast("bigint")), lambda ends, part: F.concat(
@@ -67,7 +67,7 @@ def upper_tail(z: Column) -> Column:
 def chance_ordinary(token: Column) -> Column:
     """The p-value of a token: the chance that an ordinary one looks as random, by the three tests together."""
     length = F.length(token).cast("double")
-    inferred = lambda place: F.when(token.rlike(ENCODINGS["hex"][0]), ENCODINGS["hex"][place]).when(
+    inferred = lambda place: F.when(token.rlike(ENCODINGS["hex"][0]), ENCODINGS["hex"][place]).when(
         token.rlike(ENCODINGS["base32"][0]), ENCODINGS["base32"][place]).otherwise(ENCODINGS["base64"][place]).cast("double")
     letters = F.split(token, "")
     squares = F.aggregate(F.array_distinct(letters), F.lit(0.0), lambda total, letter: total + F.pow(length - F.length(F.replace(token, letter, F.lit(""))), F.lit(2.0)))
@@ -79,7 +79,7 @@ def chance_ordinary(token: Column) -> Column:
     changing = (runs - 1 - (length - 1) * CHANGES) / F.sqrt((length - 1) * CHANGES * (1 - CHANGES))
 
     def correlation(codes: Column) -> Column:
-        total = lambda values: F.aggregate(values, F.lit(0.0), lambda a, b: a + b)
+        total = lambda values: F.aggregate(values, F.lit(0.0), lambda a, b: a + b)
         return let(F.transform(codes, lambda code: code - total(codes) / length), lambda off: F.coalesce(F.try_divide(
             total(F.zip_with(F.slice(off, 1, F.size(off) - 1), F.slice(off, 2, F.size(off)), lambda a, b: a * b)), total(F.transform(off, lambda a: a * a))), F.lit(1.0)))
 
@@ -91,7 +91,7 @@ def random_spans(text: Column, rate: float = RATE) -> Column:
     """Tokens that are random by the battery, with the false discovery rate controlled within the text."""
     tested = F.transform(spans(text, TOKEN, 0, 20), lambda span: F.struct(
         let(span["value"], lambda token: chance_ordinary(token) / F.least(F.lit(4.0), F.length(token) / USUAL_LENGTH)).alias("chance"), span.alias("span")))
-    discovered = lambda tests: F.slice(tests, 1, F.coalesce(F.array_max(F.transform(
+    discovered = lambda tests: F.slice(tests, 1, F.coalesce(F.array_max(F.transform(
         tests, lambda test, k: F.when(test["chance"] <= rate * (k + 1) / F.size(tests), k + 1).otherwise(0))), F.lit(0)))
     found = F.transform(let(F.array_sort(tested), discovered), lambda test: test["span"])
     return F.when(text.rlike(TOKEN), found).otherwise(F.array()).cast(SPANS)

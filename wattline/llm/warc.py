@@ -54,8 +54,8 @@ def write_archives(pages: DataFrame, path: str, date: str = "2025-01-01T00:00:00
     )
     page = page.join(stored, "digest", "left")
     revisit = large & (F.col("original") != F.col("page_id"))
-    name = lambda kind, page_id="page_id": F.concat(F.lit("urn:capture:"), F.col(page_id).cast("string"), F.lit(f":{kind}"))
-    angled = lambda column: F.concat(F.lit("<"), column, F.lit(">"))
+    name = lambda kind, page_id="page_id": F.concat(F.lit("urn:capture:"), F.col(page_id).cast("string"), F.lit(f":{kind}"))
+    angled = lambda column: F.concat(F.lit("<"), column, F.lit(">"))
     status = F.lit("HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: ")
     http = F.concat(status, F.octet_length("html").cast("string"), F.lit("\r\n\r\n"), F.when(revisit, "").otherwise(F.col("html")))
     shared = {"WARC_Date": F.lit(date), "WARC_Target_URI": F.col("url")}
@@ -113,7 +113,7 @@ def records_of(content: bytes) -> Iterator[tuple]:
             status, fields = first.decode("utf-8", "replace"), headers_of(rest)
         elif named.get("content-type", "").startswith("application/warc-fields"):
             fields, payload = headers_of(block), b""
-        bare = lambda key: named[key].strip("<>") if key in named else None
+        bare = lambda key: named[key].strip("<>") if key in named else None
         yield (
             named.get("warc-type"), bare("warc-record-id"), bare("warc-concurrent-to"), bare("warc-refers-to"), named.get("warc-target-uri"),
             named.get("warc-date"), named.get("warc-payload-digest"), status, list(fields.items()), payload,
@@ -125,7 +125,7 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     types = {
         "record_type": pa.string(), "record_id": pa.string(), "concurrent_to": pa.string(), "refers_to": pa.string(), "target_uri": pa.string(),
         "date": pa.string(), "payload_digest": pa.string(), "http_status": pa.string(), "fields": pa.map_(pa.string(), pa.string()), "payload": pa.binary(),
-    }
+    }
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -146,6 +146,6 @@ def captures(records: DataFrame) -> DataFrame:
     """
     role = F.when(F.col("record_type").isin("response", "revisit"), "response").otherwise(F.col("record_type"))
     record = F.struct(*records.columns)
-    of = lambda kind: F.max_by(F.when(role == kind, record), F.when(role == kind, F.col("record_id"))).alias(kind)
+    of = lambda kind: F.max_by(F.when(role == kind, record), F.when(role == kind, F.col("record_id"))).alias(kind)
     found = records.where(role.isin("request", "response", "metadata"))
     return found.groupBy(F.coalesce("concurrent_to", "record_id").alias("capture_id")).agg(of("request"), of("response"), of("metadata"))
