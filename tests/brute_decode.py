@@ -13,7 +13,7 @@ import re
 from datetime import datetime, timedelta, timezone
 
 _MISSING = object()
-_NUMERIC = re.compile(r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$")
+_NUMERIC = re.compile(r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)")
 _WINDOW = re.compile(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}(:[0-9]{2})?(Z|[+-][0-9]{2}:[0-9]{2})$")
 FUELS = ("gas", "nuclear", "wind", "solar")
 
@@ -47,12 +47,12 @@ def _get(obj, key):
     return obj.get(key, _MISSING) if isinstance(obj, dict) else _MISSING
 
 
-def _falsy(v):
-    return v is _MISSING or (not v and not isinstance(v, bool) or v is False)
+def _empty(v):
+    return v is _MISSING or v is None or v == [] or v == {}
 
 
 def _num_text(s):
-    return float(s) if isinstance(s, str) and _NUMERIC.match(s) else None
+    return float(s) if isinstance(s, str) and _NUMERIC.fullmatch(s) else None
 
 
 def parse_window(s):
@@ -74,7 +74,7 @@ def decode(poll_id, series_id, fetched_at, intensity_json, generation_json):
         reason = "intensity unreadable"
     else:
         data = _get(idoc, "data")
-        if _falsy(data):
+        if _empty(data):
             reason = "No intensity data returned"
         elif not isinstance(data, list) or not isinstance(data[0], dict):
             reason = "intensity malformed"
@@ -114,7 +114,7 @@ def decode(poll_id, series_id, fetched_at, intensity_json, generation_json):
         g_reason = "generation unreadable"
     else:
         data = _get(gdoc, "data")
-        if _falsy(data):
+        if _empty(data):
             g_reason = "No generation data returned"
         else:
             present = True

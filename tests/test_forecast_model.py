@@ -9,7 +9,7 @@ from wattline.operators import forecasts, telemetry as TM
 from wattline.sources import tables as T
 
 
-def last_value_model(history: pd.DataFrame, horizon: int) -> pd.DataFrame:
+def last_value_model(history: pd.DataFrame, horizon: int, issued_at: pd.Timestamp) -> pd.DataFrame:
     return pd.DataFrame({"h": range(1, horizon + 1), "predicted": [float(history["value"].iloc[-1])] * horizon})
 
 
@@ -27,12 +27,20 @@ def test_model_forecast_issues_at_latest_hour(spark, tables):
     assert tuple(per_group) == (6, 6)
 
 
-def test_context_window_bounds_history(spark, tables):
-    folder = tables("sf0.001")
-    canonical = TM.canonical_hours(T.read_telemetry(spark, folder))
+def test_model_gets_whole_history(spark):
+    hours = spark.range(600).selectExpr(  # made up for the test: a series longer than a month
+        "id", "'long' as series_id", "timestamp '2025-06-01' + make_dt_interval(0, id) as timestamp", "100 as overall_intensity",
+        *(f"10D as fuel_{fuel}_perc" for fuel in ("gas", "nuclear", "wind", "solar")))
 
-    def count_model(history: pd.DataFrame, horizon: int) -> pd.DataFrame:
+    def count_model(history: pd.DataFrame, horizon: int, issued_at: pd.Timestamp) -> pd.DataFrame:
         return pd.DataFrame({"h": [1], "predicted": [float(len(history))]})
 
-    sizes = [r.predicted for r in forecasts.model_forecast(canonical, count_model, horizon=1, context_hours=5).collect()]
-    assert sizes and max(sizes) <= 5
+    got = forecasts.model_forecast(TM.canonical_hours(hours), count_model, horizon=1).collect()
+    assert {r.predicted for r in got} == {600.0} and len(got) == 5
+
+
+def test_profile_model_counts_from_the_issue_hour():
+    hours = pd.date_range("2025-06-01", periods=46, freq="h")  # the last two hours before the issue have no value
+    history = pd.DataFrame({"timestamp": hours, "value": [float(t.hour) for t in hours]})
+    got = forecasts.daily_profile_model(history, 3, hours[-1] + pd.Timedelta(hours=2))
+    assert got["predicted"].tolist() == [0.0, 1.0, 2.0]

@@ -9,9 +9,11 @@ import json
 from datetime import datetime
 
 import pytest
+from pyspark.sql import functions as F
 
+from wattline.functions.variants import numeric_text_value
 from wattline.operators.decode import decode_polls
-from wattline.sources.tables import POLLS_SCHEMA
+from wattline.sources.tables import POLLS_SCHEMA, use_feed_settings
 
 FETCH = datetime(2025, 12, 9, 15, 10)
 
@@ -122,3 +124,24 @@ def test_freshness_edges(spark):
 ])
 def test_reject_reasons(spark, ij, gj, reason):
     assert run(spark, [(ij, gj)])[0]["reject_reason"] == reason
+
+
+@pytest.mark.parametrize("document, reason", [
+    (intensity(120) + " xyz", "intensity unreadable"),
+    (intensity(120) * 2, "intensity unreadable"),
+    (intensity(120) + "],[1", "intensity unreadable"),
+    (intensity(120)[:-1] + ', "data": ' + intensity(120)[9:], None),
+    ('{"data": 0}', "intensity malformed"),
+    ('{"data": ""}', "intensity malformed"),
+    ('{"data": false}', "intensity malformed"),
+    ('{"data": {}}', "No intensity data returned"),
+])
+def test_json_is_read_strictly(spark, document, reason):
+    polls = spark.createDataFrame([(1, "s", FETCH, document, generation(GOOD_MIX))], POLLS_SCHEMA)
+    use_feed_settings(spark)
+    assert decode_polls(polls).first().reject_reason == reason
+
+
+def test_number_text_with_a_line_end_is_no_number(spark):
+    values = spark.createDataFrame([("50",), ("50\n",)], "s string").select(numeric_text_value(F.col("s"))).collect()
+    assert [v[0] for v in values] == [50.0, None]

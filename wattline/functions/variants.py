@@ -13,11 +13,23 @@ from pyspark.sql import functions as F
 
 # A string counts as a number when it is a plain decimal literal: optional
 # sign, digits with an optional fraction. No exponent, no spaces, no NaN.
-NUMERIC_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+NUMERIC_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 
 _NUMBER_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT")
 
 
+def parse_strict(document: Column) -> Column:
+    """A JSON text as variant; NULL when it is not exactly one JSON value.
+
+    The parser stops after the first value it completes, so the text is read
+    as the first of two elements: with anything left over, the second one,
+    an end mark, is not where it belongs.
+    """
+    pair = as_array(F.try_parse_json(F.concat(F.lit("["), document, F.lit(',"#end#"]'))))
+    whole = (F.size(pair) == 2) & (F.try_variant_get(F.get(pair, 1), "$", "string") == "#end#")
+    return F.when(whole, F.get(pair, 0))
+
+
 def field(v: Column, path: str) -> Column:
     """The sub-document at ``path``; SQL NULL when the key is missing."""
     return F.try_variant_get(v, path, "variant")

@@ -43,21 +43,13 @@ REJECT_REASONS = (
 )
 
 
-def _falsy(v: Column) -> Column:
-    """A JSON value that reads as 'nothing there': missing, null, empty list or object, 0, '' or false."""
+def _empty(v: Column) -> Column:
+    """No data: missing, null, an empty list or an empty object."""
     arr, obj = V.as_array(v), V.as_object(v)
-    container = arr.isNotNull() | obj.isNotNull()
-    k = V.kind(v)
-    scalar_falsy = F.when(
-        ~container,
-        ((k == "number") & (F.try_variant_get(v, "$", "double") == 0))
-        | ((k == "string") & (F.try_variant_get(v, "$", "string") == ""))
-        | ((k == "boolean") & ~F.coalesce(F.try_variant_get(v, "$", "boolean"), F.lit(True))))
     return (v.isNull()
             | F.is_variant_null(v)
             | (arr.isNotNull() & (F.size(arr) == 0))
-            | (obj.isNotNull() & (F.size(obj) == 0))
-            | F.coalesce(scalar_falsy, F.lit(False)))
+            | (obj.isNotNull() & (F.size(obj) == 0)))
 
 
 def _is_object(v: Column) -> Column:
@@ -77,8 +69,8 @@ def decode_polls(polls: DataFrame, keep_documents: bool = False) -> DataFrame:
 
     parsed = polls.select(
         *ident, *docs,
-        F.try_parse_json("intensity_json").alias("_iv"),
-        F.try_parse_json("generation_json").alias("_gv"),
+        V.parse_strict(F.col("intensity_json")).alias("_iv"),
+        V.parse_strict(F.col("generation_json")).alias("_gv"),
     )
 
     # Navigate to the current intensity record and generation record.
@@ -88,9 +80,9 @@ def decode_polls(polls: DataFrame, keep_documents: bool = False) -> DataFrame:
         *ident, *docs,
         F.col("_iv").isNull().alias("_i_unreadable"),
         F.col("_gv").isNull().alias("_g_unreadable"),
-        _falsy(i_data).alias("_i_empty"),
+        _empty(i_data).alias("_i_empty"),
         V.as_array(i_data).alias("_i_arr"),
-        _falsy(g_data).alias("_g_empty"),
+        _empty(g_data).alias("_g_empty"),
         g_data.alias("_g_data"),
         V.as_array(g_data).alias("_g_arr"),
     )

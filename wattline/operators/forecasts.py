@@ -124,26 +124,25 @@ def seasonal_naive_backtest(canonical: DataFrame) -> DataFrame:
     return error_scores(pairs.withColumn("error", F.col("value") - F.col("base")), "series_id", "metric")
 
 
-def model_forecast(canonical: DataFrame, model: Callable[[pd.DataFrame, int], pd.DataFrame],
-                   horizon: int = SEASON_HOURS, context_hours: int = 512) -> DataFrame:
+def model_forecast(canonical: DataFrame, model: Callable[[pd.DataFrame, int, pd.Timestamp], pd.DataFrame],
+                   horizon: int = SEASON_HOURS) -> DataFrame:
     """Forecast every series and metric with a user-supplied pretrained model.
 
-    ``model(history, horizon)`` receives one series and metric as a pandas
-    frame with columns ``timestamp`` and ``value`` (sorted by time) and
-    returns a frame with ``h`` (1..horizon) and ``predicted``. Forecasts are
-    issued at each series' latest canonical hour. Only the last
-    ``context_hours`` hours reach the model (a model's context window), so
-    one group never holds more than that many rows, however long the history.
+    ``model(history, horizon, issued_at)`` receives one series and metric as a
+    pandas frame with columns ``timestamp`` and ``value`` (sorted by time) and
+    returns a frame with ``h`` (1..horizon, hours after ``issued_at``) and
+    ``predicted``. Forecasts are issued at each series' latest canonical hour,
+    which can be later than the last value. The model gets the whole history:
+    at most one row per hour.
     """
     _ship_by_value(model)
     issues = issue_times(canonical)
-    values = metric_values(canonical).join(issues, "series_id").filter(
-        F.col("timestamp") > F.col("issued_at") - F.make_interval(hours=F.lit(context_hours)))
+    values = metric_values(canonical).join(issues, "series_id")
 
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values("timestamp")
         issued = pdf["issued_at"].iloc[0]
-        out = model(pdf[["timestamp", "value"]].reset_index(drop=True), horizon)
+        out = model(pdf[["timestamp", "value"]].reset_index(drop=True), horizon, issued)
         return pd.DataFrame({
             "series_id": pdf["series_id"].iloc[0],
             "metric": pdf["metric"].iloc[0],
@@ -162,16 +161,15 @@ def _ship_by_value(fn: Callable) -> None:
         cloudpickle.register_pickle_by_value(module)
 
 
-def daily_profile_model(history: pd.DataFrame, horizon: int) -> pd.DataFrame:
+def daily_profile_model(history: pd.DataFrame, horizon: int, issued_at: pd.Timestamp) -> pd.DataFrame:
     """A small pretrained-style model: mean of each hour of day over the history.
 
     Stands in for a user's model in examples and tests; any callable with
     the same signature can replace it.
     """
     by_hour = history.groupby(history["timestamp"].dt.hour)["value"].mean()
-    last = history["timestamp"].iloc[-1]
     hs = range(1, horizon + 1)
-    preds = [by_hour.get((last + pd.Timedelta(hours=h)).hour, history["value"].iloc[-1]) for h in hs]
+    preds = [by_hour.get((issued_at + pd.Timedelta(hours=h)).hour, history["value"].iloc[-1]) for h in hs]
     return pd.DataFrame({"h": list(hs), "predicted": preds})
 
 

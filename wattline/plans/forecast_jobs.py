@@ -36,7 +36,7 @@ def forecast(spark: SparkSession, folder: str, issued_at=None, horizon: int = fo
 
 
 def forecast_user_model(spark: SparkSession, folder: str,
-                        model: Callable[[pd.DataFrame, int], pd.DataFrame] | None = None,
+                        model: Callable[[pd.DataFrame, int, pd.Timestamp], pd.DataFrame] | None = None,
                         horizon: int = forecasts.SEASON_HOURS) -> DataFrame:
     """Forecast with a user's pretrained model (default: the hour-of-day profile model) and append."""
     canonical = TM.canonical_hours(T.read_telemetry(spark, folder))

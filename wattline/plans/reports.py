@@ -13,17 +13,14 @@ from pyspark.sql import functions as F
 from wattline.operators import audits, forecasts, hourly, polls as P, runlog, telemetry as TM
 from wattline.operators.decode import decode_polls
 from wattline.sources import tables as T
-from wattline.sources.landing import spread
 
 
 def decoded(spark: SparkSession, folder: str, keep_documents: bool = False) -> DataFrame:
     """Landed polls decoded (one row per landed row)."""
-    spark.conf.set("spark.sql.session.timeZone", "UTC")
-    return decode_polls(spread(spark, T.read_polls(spark, folder)), keep_documents=keep_documents)
+    return decode_polls(T.read_polls(spark, folder), keep_documents=keep_documents)
 
 
 def canonical(spark: SparkSession, folder: str) -> DataFrame:
-    spark.conf.set("spark.sql.session.timeZone", "UTC")
     return TM.canonical_hours(T.read_telemetry(spark, folder))
 
 

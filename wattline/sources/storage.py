@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from wattline.sources.tables import QUARANTINE_SCHEMA, RUNS_SCHEMA, TELEMETRY_SCHEMA
+from wattline.sources.tables import QUARANTINE_SCHEMA, RUNS_SCHEMA, TELEMETRY_SCHEMA, read_parquet
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -21,6 +21,13 @@ def exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` is a folder on its file system."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory()
+
+
 def create_if_absent(spark: SparkSession, path: str, schema: T.StructType,
                      partition_by: list[str] | None = None) -> bool:
     """Create an empty table at ``path`` unless something is already there.
@@ -38,7 +45,7 @@ def create_if_absent(spark: SparkSession, path: str, schema: T.StructType,
 
 
 def read_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    return spark.read.schema(schema).parquet(path)
+    return read_parquet(spark, path, schema)
 
 
 def read_telemetry_table(spark: SparkSession, path: str) -> DataFrame:

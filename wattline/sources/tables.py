@@ -71,7 +71,14 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
+def use_feed_settings(spark: SparkSession) -> None:
+    """Settings that the tables' meaning depends on: hours and dates are UTC, and feeds may repeat a JSON key."""
+    spark.conf.set("spark.sql.session.timeZone", "UTC")
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
 def read_parquet(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
+    use_feed_settings(spark)
     reader = spark.read
     if schema is not None:
         reader = reader.schema(schema)
