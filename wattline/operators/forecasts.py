@@ -103,6 +103,20 @@ def error_scores(errors: DataFrame, *keys: str) -> DataFrame:
     )
 
 
+def forecast_drift(errors: DataFrame) -> DataFrame:
+    """Change of the mean absolute error from one calendar week to the next, per series and metric.
+
+    Weeks begin on Monday; a week whose predecessor has no forecast is left out.
+    """
+    weeks = errors.groupBy("series_id", "metric", F.to_date(F.date_trunc("week", "target_time")).alias("week")).agg(
+        F.count(F.lit(1)).alias("n"), F.avg(F.abs(F.col("error"))).alias("mae"))
+    before = weeks.select("series_id", "metric", F.date_add("week", 7).alias("week"),
+                          F.col("n").alias("previous_n"), F.col("mae").alias("previous_mae"))
+    return weeks.join(before, ["series_id", "metric", "week"]).select(
+        "series_id", "metric", "week", "n", "previous_n", "mae", "previous_mae",
+        (F.col("mae") - F.col("previous_mae")).alias("change"))
+
+
 def forecast_coverage(predictions: DataFrame, canonical: DataFrame) -> DataFrame:
     """Share of stored hours (per series, metric and day) with a usable forecast."""
     stored = metric_values(canonical).select("series_id", "metric", F.col("timestamp").alias("target_time"))
@@ -229,6 +243,14 @@ SELECT metric, lead_hours, count(*) AS n, avg(abs(error)) AS mae, sqrt(avg(error
 FROM e GROUP BY 1, 2
 """
 
+FORECAST_DRIFT_SQL = f"""
+WITH e AS ({ACTUAL_VS_PREDICTED_SQL}),
+w AS (SELECT series_id, metric, CAST(date_trunc('week', target_time) AS DATE) AS week, count(*) AS n, avg(abs(error)) AS mae
+      FROM e GROUP BY 1, 2, 3)
+SELECT a.series_id, a.metric, a.week, a.n, b.n AS previous_n, a.mae, b.mae AS previous_mae, a.mae - b.mae AS change
+FROM w a JOIN w b ON a.series_id = b.series_id AND a.metric = b.metric AND a.week = b.week + 7
+"""
+
 FORECAST_COVERAGE_SQL = _METRIC_VALUES_SQL + f""",
 lf AS ({LATEST_FORECAST_SQL})
 SELECT v.series_id, v.metric, CAST(v.hour AS DATE) AS date, count(*) AS stored_hours,

@@ -287,6 +287,11 @@ def forecast_error_summary(spark, folder):
     return forecasts.error_scores(actual_vs_predicted(spark, folder), "series_id", "metric")
 
 
+def forecast_drift(spark, folder):
+    """Change of forecast error between consecutive weeks per series and metric, to flag forecasts that stop fitting."""
+    return forecasts.forecast_drift(actual_vs_predicted(spark, folder))
+
+
 def forecast_error_by_lead(spark, folder):
     """Forecast error scores per metric and lead time."""
     return forecasts.error_scores(actual_vs_predicted(spark, folder), "metric", "lead_hours")
