@@ -198,8 +198,8 @@ def decode_polls(polls: DataFrame, keep_documents: bool = False) -> DataFrame:
         "quality_errors": C.quality_errors(flags),
         "overall_intensity": F.bround(F.col("chosen_value"), 0).try_cast("int"),
     }).withColumn("quality_ok", F.size("quality_errors") == 0)
-    return out.select(_pushdown_fence(F.col("poll_id")).alias("poll_id"),
-                      *[c for c in out.columns if c != "poll_id"])
+    fenced = ("poll_id", "reject_reason")
+    return out.select(*[_pushdown_fence(F.col(c)).alias(c) for c in fenced], *[c for c in out.columns if c not in fenced])
 
 
 def _pushdown_fence(c: Column) -> Column:
@@ -209,7 +209,8 @@ def _pushdown_fence(c: Column) -> Column:
     them, which here would re-run the whole decode inside the filter (twice
     per row, and without shared sub-expressions). A projection holding a
     non-deterministic expression is not crossed, so the always-true test on
-    the partition id keeps filters on top of the decoded rows.
+    the partition id keeps filters on top of the decoded rows. It goes with the
+    columns that views read or filter on, since pruning a column prunes its test.
     """
     return F.when(F.spark_partition_id() >= 0, c)
 
