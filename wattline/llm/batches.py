@@ -6,12 +6,20 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 #: Text bytes that one call of a column function sees at most, unless a single text is longer.
 SLICE_BYTES = 1 << 21
 
+#: Bytes after which Spark closes a batch for Python, however few rows it has.
+BATCH_BYTES = 1 << 22
+
+
+def bound_batches(spark: SparkSession) -> None:
+    """Let the session cut batches for Python by their bytes: by rows alone, long texts or blocks of vectors fill the memory."""
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
+
 
 def slices(texts: pa.Array, most: int = SLICE_BYTES) -> Iterator[pa.Array]:
     """Consecutive slices of a string array, each of about `most` bytes; a longer text is alone in its slice."""
@@ -32,6 +40,7 @@ def text_function(function: Callable[[pa.Array], pa.Array], returns: str) -> Cal
             done = [function(part) for part in slices(texts)]
             yield pa.concat_arrays(done) if done else function(texts)
 
+    bound_batches(SparkSession.active())
     return F.arrow_udf(apply, returns)
 
 

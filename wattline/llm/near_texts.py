@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wattline.llm.batches import bytes_of, slices, text_function
+from wattline.llm.batches import bound_batches, bytes_of, slices, text_function
 from wattline.llm.components import components
 from wattline.llm.stored import stored
 from wattline.llm.words import FACTOR, mix, word_hashes
@@ -135,6 +135,7 @@ def classes(documents: DataFrame) -> DataFrame:
 
     Equal texts are always of one class. Texts that are null or have no words are near no other, and kept.
     """
+    bound_batches(documents.sparkSession)
     texts = documents.select("doc_id", "text").where(F.col("text").rlike(r"[^\x20\x09-\x0D]"))
     worded = texts.select("doc_id", F.sha1(F.col("text").cast("binary")).alias("same"))
     copies = stored(worded.groupBy("same").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last"), "copies")

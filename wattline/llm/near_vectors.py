@@ -19,6 +19,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wattline.llm.batches import bound_batches
 from wattline.llm.components import components
 from wattline.llm.stored import stored
 
@@ -87,6 +88,7 @@ def link_counts(vectors: DataFrame, cosine: float = COSINE) -> DataFrame:
     n_links counts the other vectors linked directly; component_id is the smallest id that is reached by links. Vectors that
     are null, empty, zero, or hold null or non-finite components have no link, nor have vectors of different lengths.
     """
+    bound_batches(vectors.sparkSession)
     numbers = F.col("embedding").cast("array<double>")
     sound = F.forall(numbers, lambda x: F.coalesce(~F.isnan(x) & (F.abs(x) < float("inf")), F.lit(False))) & F.exists(numbers, lambda x: x != 0)
     named = vectors.where(sound).select("vec_id", F.struct(F.xxhash64("embedding"), F.xxhash64(F.lit(1), "embedding")).alias("same"), F.col("embedding").alias("vector"))

@@ -20,7 +20,7 @@ import tiktoken
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wattline.llm.batches import text_function
+from wattline.llm.batches import bound_batches, text_function
 from wattline.llm.bpe import REMEMBERED_WORDS, byte_letters
 
 #: Words of the byte-level vocabulary: contractions, letters, digits and signs, each with the blank before it, and white space.
@@ -151,6 +151,7 @@ def pack(rows: DataFrame, key: list[str], documents: int, length: str = "length"
             places = pa.StructArray.from_arrays([pa.array(column) for column in flat], ["sequence", "offset"])
             yield pa.ListArray.from_arrays(pa.array(np.cumsum([0, *(len(pair[0]) for pair in found)]).astype(np.int32)), places)
 
+    bound_batches(rows.sparkSession)
     groups = max(1, -(-documents // group_documents))
     where = F.arrow_udf(place, "array<struct<sequence: bigint, offset: bigint>>")
     grouped = (

@@ -14,6 +14,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wattline.llm.batches import bound_batches
+
 #: Payloads below this many bytes are stored again rather than referred to.
 REVISIT_BYTES = 1000
 
@@ -135,6 +137,7 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
                     columns = zip(*rows[k : k + 500])
                     yield pa.RecordBatch.from_arrays([pa.array(c, kind) for c, kind in zip(columns, types.values())], names=list(types))
 
+    bound_batches(spark)
     return spark.read.format("binaryFile").load(path).select("content").mapInArrow(parse, RECORD)
 
 
