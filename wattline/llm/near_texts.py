@@ -1,9 +1,13 @@
 """Near-duplicate texts by improved consistent weighted sampling.
 
 Texts are multisets of shingles of five words, weighted by TF-IDF. Two texts agree in one sample with a probability equal to
-their weighted Jaccard similarity; texts that agree in all samples of a band meet in a bucket. Each is compared with the first
-and the last text of its buckets, exactly, by weighted Jaccard similarity; linked texts form a class. So a bucket of any size
-costs two comparisons a text and is never gathered, and the many texts of a large class meet through different bands.
+their weighted Jaccard similarity; texts that agree in all samples of a band meet in a bucket. Texts that meet are linked if
+their exact weighted Jaccard similarity is high enough, and linked texts form a class.
+
+A link within a class changes nothing, so only texts of different classes have to be compared. Each text is first compared with
+the first and the last of its buckets. Buckets that still hold several classes are cut into blocks of bounded size, compared
+first within each block, then between all blocks of a bucket that aren't of one class. Blocks return one tie for each text, not
+pairs, so that a bucket of any size is neither gathered nor spread out.
 
 Document frequencies come from all texts. They are kept in a table of fixed size by hashed shingle: what shares an entry with
 others seems a little more frequent than it is, which matters only for the weight of shingles that are rare anyway.
@@ -21,6 +25,7 @@ from pyspark.sql import functions as F
 
 from wattline.llm.batches import bound_batches, bytes_of, slices, text_function
 from wattline.llm.components import components
+from wattline.llm.near_vectors import ties
 from wattline.llm.stored import stored
 from wattline.llm.words import FACTOR, mix, word_hashes
 
@@ -33,9 +38,12 @@ BANDS, ROWS = 10, 4
 #: Entries of the table of document frequencies.
 ENTRIES = 1 << 18
 
-#: Shingles that are sampled at once.
+#: Shingles that are sampled or compared at once.
 BLOCK = 1 << 13
 
+#: Texts of a bucket, and their bytes, that are compared as one block on average at most.
+BLOCK_TEXTS, BLOCK_BYTES = 256, 1 << 20
+
 
 def shingles(texts: pa.Array) -> list[tuple[np.ndarray, np.ndarray]]:
     """The different shingles of each text with their counts; a shorter text with words is one shingle."""
@@ -122,12 +130,71 @@ def bands(texts: pa.Array, table: np.ndarray) -> pa.Array:
     return pa.array(rows, pa.list_(pa.int64()))
 
 
-def similarity(left: tuple[np.ndarray, np.ndarray], right: tuple[np.ndarray, np.ndarray], table: np.ndarray) -> float:
-    """Weighted Jaccard similarity of two texts' shingles."""
-    a, b = (counts * table[entry(codes)].astype(np.float64) for codes, counts in (left, right))
-    _, i, j = np.intersect1d(left[0], right[0], assume_unique=True, return_indices=True)
-    shared = np.minimum(a[i], b[j]).sum()
-    return float(shared / max(a.sum() + b.sum() - shared, 1e-12))
+def elements(texts: list[tuple[np.ndarray, np.ndarray]], table: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Text, code and weight of all shingles; one that occurs again in its text gets another code each time."""
+    codes, counts = (np.concatenate([text[k] for text in texts]) for k in range(2))
+    again = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
+    owner = np.repeat(np.arange(len(texts)), [text[1].sum() for text in texts])
+    return owner, np.repeat(codes, counts) + again.astype(np.uint64) * np.uint64(FACTOR), np.repeat(table[entry(codes)], counts)
+
+
+def similarities(left: list[tuple[np.ndarray, np.ndarray]], right: list[tuple[np.ndarray, np.ndarray]], table: np.ndarray) -> np.ndarray:
+    """Weighted Jaccard similarity of each text on the left with each on the right, by their shingles."""
+    sides = [elements(left, table), elements(right, table)]
+    total = np.add.outer(*(np.bincount(owner, weight, len(side)) for (owner, _, weight), side in zip(sides, (left, right))))
+    codes = np.intersect1d(sides[0][1], sides[1][1])
+    shared = np.zeros(total.shape)
+    if len(codes):
+        places = [np.minimum(np.searchsorted(codes, own), len(codes) - 1) for _, own, _ in sides]
+        held = [codes[place] == own for place, (_, own, _) in zip(places, sides)]
+        for at in range(0, len(codes), BLOCK):
+            width = min(BLOCK, len(codes) - at)
+            a, b = (np.zeros((len(side), width), np.float32) for side in (left, right))
+            for matrix, place, same, (owner, _, weight) in zip((a, b), places, held, sides):
+                now = same & (place >= at) & (place < at + width)
+                matrix[owner[now], place[now] - at] = weight[now] if matrix is a else 1
+            shared += a @ b.T
+    return shared / np.maximum(total - shared, 1e-12)
+
+
+def block_ties(buckets: DataFrame, found: DataFrame, texts: DataFrame, table: np.ndarray, across: bool) -> DataFrame:
+    """Links a, b between classes whose texts meet in a bucket: within blocks only, or across all blocks of each bucket.
+
+    buckets: bucket, doc_id and bytes; found: node and component of the texts that have a link so far.
+    """
+    known = buckets.join(found, F.col("doc_id") == F.col("node"), "left").select("bucket", "doc_id", "bytes", F.coalesce("component", "doc_id").alias("class"))
+    counts = stored(known.groupBy("bucket", "class").agg(F.count("*").alias("n"), F.sum("bytes").alias("bytes")), "class-counts")
+    mixed = counts.groupBy("bucket").agg(F.count("*").alias("classes")).where("classes > 1").select("bucket")
+    # A large class gets blocks of its own, which needn't be compared with each other.
+    alone = F.when(F.lit(across) & (F.col("n") >= BLOCK_TEXTS), F.col("class"))
+    counts = counts.join(mixed, "bucket").withColumn("pile", F.xxhash64("bucket", alone))
+    parts = F.ceil(F.greatest(F.sum("n") / BLOCK_TEXTS, F.sum("bytes") / BLOCK_BYTES)).alias("parts")
+    piles = counts.select("bucket", "class", "pile").join(counts.groupBy("pile").agg(parts), "pile")
+    dealt = known.select("bucket", "doc_id", "class").join(piles, ["bucket", "class"]).withColumn("block", F.xxhash64("pile", F.pmod(F.xxhash64("doc_id"), "parts")))
+    rows = F.collect_list(F.struct("class", "text")).alias("rows")
+    blocks = dealt.join(texts, "doc_id").groupBy("bucket", "block").agg(rows, F.min("class").alias("least"), F.max("class").alias("most"))
+    if across:
+        blocks = stored(blocks, "blocks")
+        ids = blocks.select("bucket", "block", "least", "most")
+        pairs = ids.join(ids.toDF("bucket", "other", "other_least", "other_most"), "bucket").where("block <= other")
+        pairs = pairs.where("least(least, other_least) < greatest(most, other_most)").select("bucket", "block", "other")
+        others = blocks.select("bucket", F.col("block").alias("other"), F.col("rows").alias("other_rows"))
+        tiles = pairs.join(blocks, ["bucket", "block"]).join(others, ["bucket", "other"]).select("rows", "other_rows")
+    else:
+        tiles = blocks.where("least < most").select("rows")
+
+    def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for k in range(len(batch)):
+                sides = [column[k].values for column in batch.columns]
+                own = [[text for part in slices(side.field("text")) for text in shingles(part)] for side in sides]
+                ids = [side.field("class").to_numpy() for side in sides]
+                links = similarities(own[0], own[-1], table) >= SIMILARITY
+                for side, least in zip(ids, ties(links, ids[0], ids[-1])):
+                    tied = least < side
+                    yield pa.RecordBatch.from_arrays([pa.array(side[tied]), pa.array(least[tied])], names=["a", "b"])
+
+    return stored(tiles.mapInArrow(compared, "a bigint, b bigint").distinct(), "ties")
 
 
 def classes(documents: DataFrame) -> DataFrame:
@@ -143,8 +210,9 @@ def classes(documents: DataFrame) -> DataFrame:
     texts = texts.join(members, F.col("doc_id") == F.col("a"), "left_anti")
     table = weights(texts)
     keys = text_function(lambda part: bands(part, table), "array<bigint>")
-    buckets = stored(texts.select("doc_id", F.explode(keys("text")).alias("bucket")), "buckets")
-    ends = buckets.groupBy("bucket").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
+    buckets = stored(texts.select("doc_id", F.octet_length("text").cast("bigint").alias("bytes"), F.explode(keys("text")).alias("bucket")), "buckets")
+    ends = [F.min("doc_id").alias("first"), F.max("doc_id").alias("last"), F.count("*").alias("n"), F.sum("bytes").alias("total")]
+    ends = stored(buckets.groupBy("bucket").agg(*ends).where("first < last"), "ends")
     met = buckets.join(ends, "bucket").selectExpr("doc_id as a", "inline(array(struct(first as b), struct(last as b)))")
     pairs = stored(met.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "pairs")
     side = lambda name: texts.select(F.col("doc_id").alias(name), F.col("text").alias(f"text_{name}"))
@@ -155,11 +223,17 @@ def classes(documents: DataFrame) -> DataFrame:
             last, kept = None, None
             for k in range(len(batch)):
                 if batch.column("b")[k].as_py() != last:
-                    last, kept = batch.column("b")[k].as_py(), shingles(batch.column("text_b").slice(k, 1))[0]
-                near[k] = similarity(shingles(batch.column("text_a").slice(k, 1))[0], kept, table) >= SIMILARITY
+                    last, kept = batch.column("b")[k].as_py(), shingles(batch.column("text_b").slice(k, 1))
+                near[k] = similarities(shingles(batch.column("text_a").slice(k, 1)), kept, table)[0, 0] >= SIMILARITY
             yield batch.select(["a", "b"]).filter(pa.array(near))
 
     links = pairs.join(side("a"), "a").join(side("b"), "b").mapInArrow(compared, "a bigint, b bigint")
-    found = components(links.union(members))
+    found = stored(components(links.union(members)), "classes")
+    # The first and the last text have met all others of their bucket; within blocks, all texts of a bucket of one block meet.
+    for across, unsettled in ((False, F.col("n") > 3), (True, (F.col("n") > BLOCK_TEXTS) | (F.col("total") > BLOCK_BYTES))):
+        left = buckets.join(ends.where(unsettled).select("bucket"), "bucket")
+        more = block_ties(left, found, texts, table, across)
+        if not more.isEmpty():
+            found = stored(components(found.toDF("a", "b").union(more)), "classes")
     joined = documents.select("doc_id").join(found, F.col("doc_id") == F.col("node"), "left")
     return joined.select("doc_id", F.coalesce("component", "doc_id").alias("class_id")).withColumn("kept", F.col("doc_id") == F.col("class_id"))
