@@ -2,7 +2,8 @@
 
 Texts are multisets of shingles of five words, weighted by TF-IDF. Two texts agree in one sample with a probability equal to
 their weighted Jaccard similarity; texts that agree in all samples of a band meet in a bucket. Texts that meet are linked if
-their exact weighted Jaccard similarity is high enough, and linked texts form a class.
+their exact Jaccard similarity is high enough, with these weights or without, and linked texts form a class. Shingles of a large
+group of near copies are frequent for that very reason, so weights differ by a bounded ratio and can't outweigh what is shared.
 
 A link within a class changes nothing, so only texts of different classes have to be compared. Each text is first compared with
 the first and the last of its buckets. Buckets that still hold several classes are cut into blocks of bounded size, compared
@@ -29,11 +30,14 @@ from wattline.llm.near_vectors import ties
 from wattline.llm.stored import stored
 from wattline.llm.words import FACTOR, mix, word_hashes
 
-#: Words in a shingle, and the weighted Jaccard similarity from which texts are near duplicates.
+#: Words in a shingle, and the Jaccard similarity from which texts are near duplicates.
 SHINGLE, SIMILARITY = 5, 0.8
 
-#: Two texts of the least similarity meet in a bucket with a probability of 0.995.
-BANDS, ROWS = 10, 4
+#: How many times the least weight of a shingle the largest is at most.
+RATIO = 1.5
+
+#: Two texts of the least similarity meet in a bucket with a probability of 0.99 or more, whatever their weights.
+BANDS, ROWS = 12, 4
 
 #: Entries of the table of document frequencies.
 ENTRIES = 1 << 18
@@ -81,7 +85,8 @@ def weights(texts: DataFrame) -> np.ndarray:
     table = texts.select("text").mapInArrow(count, "entry bigint, texts bigint").groupBy("entry").agg(F.sum("texts").alias("texts")).toArrow()
     frequency = np.zeros(ENTRIES)
     frequency[table["entry"].to_numpy()] = table["texts"].to_numpy()
-    return np.log1p(max(1, texts.count()) / np.maximum(frequency, 1.0)).astype(np.float32)
+    total = max(1, texts.count())
+    return np.maximum(np.log1p(total / np.maximum(frequency, 1.0)), np.log1p(total) / RATIO).astype(np.float32)
 
 
 @lru_cache(maxsize=1)
@@ -139,9 +144,12 @@ def elements(texts: list[tuple[np.ndarray, np.ndarray]], table: np.ndarray) -> t
 
 
 def similarities(left: list[tuple[np.ndarray, np.ndarray]], right: list[tuple[np.ndarray, np.ndarray]], table: np.ndarray) -> np.ndarray:
-    """Weighted Jaccard similarity of each text on the left with each on the right, by their shingles."""
+    """Jaccard similarity of each text on the left with each on the right: the larger of the weighted and the plain one."""
     sides = [elements(left, table), elements(right, table)]
-    total = np.add.outer(*(np.bincount(owner, weight, len(side)) for (owner, _, weight), side in zip(sides, (left, right))))
+    total = np.stack([
+        np.add.outer(*(np.bincount(owner, values, len(side)) for (owner, _, weight), side in zip(sides, (left, right)) for values in [weight if weighted else None]))
+        for weighted in (True, False)
+    ])
     codes = np.intersect1d(sides[0][1], sides[1][1])
     shared = np.zeros(total.shape)
     if len(codes):
@@ -153,8 +161,8 @@ def similarities(left: list[tuple[np.ndarray, np.ndarray]], right: list[tuple[np
             for matrix, place, same, (owner, _, weight) in zip((a, b), places, held, sides):
                 now = same & (place >= at) & (place < at + width)
                 matrix[owner[now], place[now] - at] = weight[now] if matrix is a else 1
-            shared += a @ b.T
-    return shared / np.maximum(total - shared, 1e-12)
+            shared += np.stack([a, a > 0]) @ b.T
+    return (shared / np.maximum(total - shared, 1e-12)).max(axis=0)
 
 
 def block_ties(buckets: DataFrame, found: DataFrame, texts: DataFrame, table: np.ndarray, across: bool) -> DataFrame:
