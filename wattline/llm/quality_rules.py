@@ -2,7 +2,8 @@
 
 The statistics are built-in expressions over a text's words. Documents that pass two plain limits are then compared with
 others of their language and source: a minimum-covariance-determinant estimate describes the bulk of each group, and a
-document whose statistics lie too far from it, by Mahalanobis distance, is rejected.
+document whose statistics lie too far from it, by Mahalanobis distance, is rejected. Documents of a group too small for an
+estimate are compared with all of their language, or with all documents if these are too few as well.
 """
 
 from __future__ import annotations
@@ -23,7 +24,7 @@ LEAST_WORDS, MOST_REPEATED = 50, 50
 #: The share of a group that its estimate is drawn from, and how often that half is chosen anew.
 CORE, STEPS = 0.5, 3
 
-#: Documents that a group needs for an estimate; smaller groups have none and lose no document to it.
+#: Documents that an estimate needs; a table with fewer that pass the plain limits loses none to it.
 LEAST_GROUP = 30
 
 #: Median of the chi-squared distribution with as many degrees of freedom as there are measures.
@@ -42,6 +43,9 @@ FURTHEST = 6.5
 
 GROUP = ["lang", "source"]
 
+#: What a document is judged with: its language and source (level 0), its language (1) or all documents (2).
+PEERS = ["level", "of_lang", "of_source"]
+
 
 def count_of(text: Column, characters: str) -> Column:
     """How often any of some ASCII characters occurs."""
@@ -94,11 +98,24 @@ def base_failed() -> Column:
     return (F.col("n_words") < LEAST_WORDS) | (100 * F.col("n_repeat_words") > MOST_REPEATED * F.col("n_words"))
 
 
-def joined(rows: DataFrame, groups: DataFrame) -> DataFrame:
+def joined(rows: DataFrame, groups: DataFrame, keys: list[str] = PEERS) -> DataFrame:
     """Rows with what is known of their group; null is a value like any other, and rows without a group stay."""
-    named = groups.withColumnsRenamed({key: f"_{key}" for key in GROUP})
-    same = [rows[key].eqNullSafe(named[f"_{key}"]) for key in GROUP]
-    return rows.join(named, same, "left").drop(*(f"_{key}" for key in GROUP))
+    named = groups.withColumnsRenamed({key: f"_{key}" for key in keys})
+    same = [rows[key].eqNullSafe(named[f"_{key}"]) for key in keys]
+    return rows.join(named, same, "left").drop(*(f"_{key}" for key in keys))
+
+
+def with_peers(rows: DataFrame, level: Column) -> DataFrame:
+    """Rows with the group that they belong to on a level."""
+    rows = rows.withColumn("level", level)
+    return rows.withColumns({"of_lang": F.when(F.col("level") < 2, F.col("lang")), "of_source": F.when(F.col("level") < 1, F.col("source"))})
+
+
+def levels(good: DataFrame) -> DataFrame:
+    """The first level on which each language and source has enough documents."""
+    sizes = good.groupBy(*GROUP).agg(F.count("*").alias("n"))
+    sizes = joined(sizes, sizes.groupBy("lang").agg(F.sum("n").alias("n_lang")), ["lang"])
+    return sizes.select(*GROUP, F.when(F.col("n") >= LEAST_GROUP, 0).when(F.col("n_lang") >= LEAST_GROUP, 1).otherwise(2).alias("first_level"))
 
 
 def with_distance(rows: DataFrame, estimates: DataFrame) -> DataFrame:
@@ -116,7 +133,7 @@ def estimate(core: DataFrame) -> DataFrame:
     names = list(MEASURES)
     means = [F.avg(name).alias(f"mean_{i}") for i, name in enumerate(names)]
     spreads = [F.covar_pop(names[i], names[j]).alias(f"cov_{i}_{j}") for i in range(len(names)) for j in range(i + 1)]
-    found = core.groupBy(*GROUP).agg(*means, *spreads)
+    found = core.groupBy(*PEERS).agg(*means, *spreads)
     for i, name in enumerate(names):
         for j in range(i + 1):
             rest = F.col(f"cov_{i}_{j}") - sum((F.col(f"root_{i}_{k}") * F.col(f"root_{j}_{k}") for k in range(j)), F.lit(0.0))
@@ -129,7 +146,7 @@ def estimate(core: DataFrame) -> DataFrame:
 
 def medians(rows: DataFrame) -> DataFrame:
     """The distance that the core of each group lies within."""
-    return rows.groupBy(*GROUP).agg(F.percentile_approx("distance", CORE, 1000).alias("reach"), F.count("*").alias("members"))
+    return rows.groupBy(*PEERS).agg(F.percentile_approx("distance", CORE, 1000).alias("reach"), F.count("*").alias("members"))
 
 
 def verdicts(rows: DataFrame) -> DataFrame:
@@ -144,9 +161,14 @@ def verdicts(rows: DataFrame) -> DataFrame:
         {name: F.coalesce(shape(ratio(*parts)), F.lit(0.0)) for name, (shape, parts, _) in MEASURES.items()}
     )
     good = measured.where(~F.col("base_failed")).select(*GROUP, *MEASURES)
-    centres = stored(good.groupBy(*GROUP).agg(*(F.percentile_approx(name, 0.5, 1000).alias(f"_{name}") for name in MEASURES)), "centres")
+    first = stored(levels(good), "levels")
+    used = sorted(row.first_level for row in first.select("first_level").distinct().collect()) or [0]
+    good = with_peers(good, F.explode(F.array(*map(F.lit, used)))).select(*PEERS, *MEASURES)
+    measured = joined(measured, first, GROUP)
+    measured = with_peers(measured, F.coalesce("first_level", F.lit(used[-1]))).drop("first_level")
+    centres = stored(good.groupBy(*PEERS).agg(*(F.percentile_approx(name, 0.5, 1000).alias(f"_{name}") for name in MEASURES)), "centres")
     apart = sum((F.pow((F.col(name) - F.col(f"_{name}")) / least, 2) for name, (_, _, least) in MEASURES.items()), F.lit(0.0))
-    near = joined(good, centres).withColumn("distance", apart).select(*GROUP, *MEASURES, "distance")
+    near = joined(good, centres).withColumn("distance", apart).select(*PEERS, *MEASURES, "distance")
     for _ in range(STEPS):
         reach = stored(medians(near), "reach")
         estimates = stored(estimate(joined(near, reach).where("distance <= reach")), "estimates")
@@ -156,7 +178,7 @@ def verdicts(rows: DataFrame) -> DataFrame:
     # The core's spread is less than the whole bulk's; its median distance tells by how much.
     scaled = F.when(F.col("members") >= LEAST_GROUP, F.col("distance") / F.greatest(F.col("reach") / CHI_SQUARED_MEDIAN, F.lit(1.0)))
     kept = ~F.col("base_failed") & F.coalesce(scaled <= FURTHEST**2, F.lit(True))
-    return judged.withColumns({"distance": F.sqrt(scaled), "kept": kept}).drop("reach", "members", *MEASURES)
+    return judged.withColumns({"distance": F.sqrt(scaled), "kept": kept}).drop("reach", "members", *PEERS, *MEASURES)
 
 
 def passing(documents: DataFrame) -> DataFrame:
