@@ -6,7 +6,7 @@ from functools import lru_cache
 
 import numpy as np
 
-#: Bytes that are hashed at once; a longer text is cut between words.
+#: Bytes that are hashed at once; a longer text is cut between words, and a longer word into parts.
 WINDOW = 1 << 20
 
 #: Whether a byte is white space, and each byte with ASCII letters in lower case.
@@ -54,6 +54,9 @@ def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
         np.cumsum((LOWER[window] + np.uint64(1)) * up[: len(window)], out=sums[1:])
         begin, end = starts[at:stop] - first, np.minimum(ends[at:stop] - first, len(window))
         hashes[at:stop] = (sums[end] - sums[begin]) * down[begin]
+        for more in range(first + WINDOW, ends[at], WINDOW):
+            part = data[more : min(more + WINDOW, ends[at])]
+            hashes[at : at + 1] = mix(hashes[at : at + 1]) * np.uint64(FACTOR) + ((LOWER[part] + np.uint64(1)) * up[: len(part)]).sum(dtype=np.uint64)
         at = stop
     return mix(hashes), np.searchsorted(starts, offsets)
 
