@@ -29,6 +29,11 @@ def _strict(text):
         return _MISSING
 
 
+def parsed(text):
+    """A document as Python values; only for texts that are strict JSON."""
+    return _strict(text)
+
+
 def _kind(v):
     if v is _MISSING:
         return "absent"

@@ -31,6 +31,7 @@ CASES = [
     ("actual_vs_predicted", forecasts.ACTUAL_VS_PREDICTED_SQL, 3),
     ("forecast_error_summary", forecasts.FORECAST_ERROR_SUMMARY_SQL, 2),
     ("forecast_drift", forecasts.FORECAST_DRIFT_SQL, 3),
+    ("forecast_vs_baseline", forecasts.FORECAST_VS_BASELINE_SQL, 2),
     ("forecast_error_by_lead", forecasts.FORECAST_ERROR_BY_LEAD_SQL, 2),
     ("forecast_coverage", forecasts.FORECAST_COVERAGE_SQL, 3),
     ("seasonal_naive_backtest", forecasts.SEASONAL_NAIVE_BACKTEST_SQL, 2),

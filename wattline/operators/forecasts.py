@@ -117,6 +117,26 @@ def forecast_drift(errors: DataFrame) -> DataFrame:
         (F.col("mae") - F.col("previous_mae")).alias("change"))
 
 
+def forecast_vs_baseline(errors: DataFrame, canonical: DataFrame) -> DataFrame:
+    """Whether forecasts beat the seasonal naive rule on the same targets, per series and metric.
+
+    ``errors`` is ``actual_vs_predicted``. The baseline repeats the last day
+    known when the forecast was issued, so it lies as many whole days before
+    the target as the lead needs. Targets whose baseline hour isn't stored, or
+    has no value, are left out on both sides. ``skill`` is positive where the
+    forecasts are better.
+    """
+    days = F.ceil(TS.hours_between(F.col("target_time"), F.col("issued_at")) / SEASON_HOURS).cast("int")
+    asked = errors.select("series_id", "metric", "actual", "predicted",
+                          (F.col("target_time") - F.make_interval(hours=days * SEASON_HOURS)).alias("timestamp"))
+    pairs = asked.join(metric_values(canonical), ["series_id", "metric", "timestamp"])
+    scores = pairs.groupBy("series_id", "metric").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.avg(F.abs(F.col("actual") - F.col("predicted"))).alias("mae"),
+        F.avg(F.abs(F.col("actual") - F.col("value"))).alias("baseline_mae"))
+    return scores.withColumn("skill", 1 - F.try_divide("mae", "baseline_mae"))
+
+
 def forecast_coverage(predictions: DataFrame, canonical: DataFrame) -> DataFrame:
     """Share of stored hours (per series, metric and day) with a usable forecast."""
     stored = metric_values(canonical).select("series_id", "metric", F.col("timestamp").alias("target_time"))
@@ -251,6 +271,20 @@ SELECT a.series_id, a.metric, a.week, a.n, b.n AS previous_n, a.mae, b.mae AS pr
 FROM w a JOIN w b ON a.series_id = b.series_id AND a.metric = b.metric AND a.week = b.week + 7
 """
 
+FORECAST_VS_BASELINE_SQL = f"""
+WITH e AS ({ACTUAL_VS_PREDICTED_SQL}),
+b AS (SELECT *, target_time - CAST(ceil(epoch(target_time - issued_at) / 86400) AS INTEGER) * INTERVAL 24 HOUR AS base_time FROM e),
+h AS (SELECT series_id, date_trunc('hour', timezone('UTC', "timestamp")) AS hour, arg_min(struct_pack(
+        intensity := CAST(overall_intensity AS DOUBLE), gas := fuel_gas_perc, nuclear := fuel_nuclear_perc,
+        wind := fuel_wind_perc, solar := fuel_solar_perc), id) AS v FROM grid_telemetry GROUP BY 1, 2),
+p AS (SELECT b.*, CASE metric WHEN 'intensity' THEN v.intensity WHEN 'gas' THEN v.gas WHEN 'nuclear' THEN v.nuclear
+                              WHEN 'wind' THEN v.wind WHEN 'solar' THEN v.solar END AS base
+      FROM b JOIN h ON h.series_id = b.series_id AND h.hour = b.base_time)
+SELECT series_id, metric, count(*) AS n, avg(abs(actual - predicted)) AS mae, avg(abs(actual - base)) AS baseline_mae,
+       1 - avg(abs(actual - predicted)) / nullif(avg(abs(actual - base)), 0) AS skill
+FROM p WHERE base IS NOT NULL GROUP BY 1, 2
+"""
+
 FORECAST_COVERAGE_SQL = _METRIC_VALUES_SQL + f""",
 lf AS ({LATEST_FORECAST_SQL})
 SELECT v.series_id, v.metric, CAST(v.hour AS DATE) AS date, count(*) AS stored_hours,

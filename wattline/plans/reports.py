@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattline.operators import audits, forecasts, hourly, polls as P, runlog, telemetry as TM
+from wattline.operators import audits, forecasts, hourly, polls as P, published as PB, reconcile, runlog, telemetry as TM
 from wattline.operators.decode import decode_polls
 from wattline.sources import tables as T
 
@@ -297,6 +297,11 @@ def forecast_error_by_lead(spark, folder):
     return forecasts.error_scores(actual_vs_predicted(spark, folder), "metric", "lead_hours")
 
 
+def forecast_vs_baseline(spark, folder):
+    """Whether the stored forecasts beat the seasonal naive rule on the same targets, per series and metric."""
+    return forecasts.forecast_vs_baseline(actual_vs_predicted(spark, folder), canonical(spark, folder))
+
+
 def forecast_coverage(spark, folder):
     """Share of stored hours per series, metric and day that had a usable forecast."""
     return forecasts.forecast_coverage(T.read_predictions(spark, folder), canonical(spark, folder))
@@ -332,3 +337,37 @@ def run_latency_percentiles(spark, folder):
 def missed_runs(spark, folder):
     """Half-hour run slots with no logged run, per series and day."""
     return runlog.missed_runs(T.read_runs(spark, folder))
+
+
+# The feed's own values ----------------------------------------------------------------
+
+def feed_forecast_error(spark, folder):
+    """Error scores of the forecasts that the feed itself publishes, per series and lead time."""
+    return PB.feed_forecast_error(PB.published_values(T.read_polls(spark, folder)))
+
+
+def half_hourly_curve(spark, folder):
+    """Half-hourly intensity of each series: actuals where the feed has reported them, else its latest forecasts."""
+    return PB.half_hourly_curve(PB.published_values(T.read_polls(spark, folder)))
+
+
+# Stored telemetry against landed polls ------------------------------------------------
+
+def telemetry_replay_audit(spark, folder):
+    """Stored telemetry compared hour by hour with what the landed polls give."""
+    return reconcile.replay_audit(canonical(spark, folder), hourly.first_per_hour(decoded(spark, folder)))
+
+
+def late_actuals(spark, folder):
+    """Hours kept with a forecast for which the feed later reported the actual value."""
+    return reconcile.late_actuals(decoded(spark, folder))
+
+
+def telemetry_gap_backfill(spark, folder):
+    """Missing telemetry hours that landed polls can fill."""
+    return reconcile.gap_backfill(hourly.first_per_hour(decoded(spark, folder)), T.read_telemetry(spark, folder))
+
+
+def outage_causes(spark, folder):
+    """Why each missing telemetry hour is missing."""
+    return reconcile.outage_causes(decoded(spark, folder), canonical(spark, folder), T.read_runs(spark, folder))
