@@ -108,16 +108,17 @@ def claimed_hours(first: DataFrame, telemetry: DataFrame) -> DataFrame:
     return blocked.select(*TELEMETRY_COLUMNS_ORDERED)
 
 
-def run_outcomes(decoded: DataFrame, inserted: DataFrame, deduped: bool = False) -> DataFrame:
+def run_outcomes(decoded: DataFrame, inserted: DataFrame, deduped: bool = False, keep: tuple[str, ...] = ()) -> DataFrame:
     """Run status of every poll, as the run log records it.
 
     ``inserted`` holds the telemetry rows this batch stores (id = poll_id);
-    ``deduped`` says ``decoded`` already holds one row per poll.
+    ``deduped`` says ``decoded`` already holds one row per poll; columns of
+    the poll named in ``keep`` are passed on.
     Rejected polls fail with the reject reason; a poll whose row is stored
     succeeds; every other accepted poll is skipped. Quality failures never
     change the status and are not written as an error message.
     """
-    polls = decoded.select("poll_id", "series_id", "reject_reason", "quality_errors")
+    polls = decoded.select("poll_id", "series_id", "reject_reason", "quality_errors", *keep)
     if not deduped:
         polls = polls.distinct()
     ids = inserted.select(F.col("id").alias("poll_id"), F.lit(True).alias("_inserted"))
@@ -132,4 +133,5 @@ def run_outcomes(decoded: DataFrame, inserted: DataFrame, deduped: bool = False)
         F.when(F.col("_inserted") & ~failed, F.lit(1)).otherwise(F.lit(0)).alias("rows_inserted"),
         F.when(failed, F.concat(F.lit("Pipeline failed: "), F.col("reject_reason"))).alias("error_message"),
         F.when(~failed, F.col("quality_errors")).alias("quality_errors"),
+        *keep,
     )

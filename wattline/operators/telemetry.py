@@ -261,12 +261,20 @@ def last_24h(telemetry: DataFrame, as_of) -> DataFrame:
                             & (F.col("timestamp") <= as_of))
 
 
-def metric_values(canonical: DataFrame) -> DataFrame:
+def latest_hours(telemetry: DataFrame, hours: int) -> DataFrame:
+    """Stored rows of the last ``hours`` hours of each series, counted from its own latest hour."""
+    hour = F.date_trunc("hour", "timestamp")
+    latest = telemetry.groupBy("series_id").agg(F.max(hour).alias("_latest"))
+    recent = telemetry.join(latest, "series_id").filter(hour > F.col("_latest") - F.make_interval(hours=F.lit(hours)))
+    return recent.select(telemetry.columns)
+
+
+def metric_values(canonical: DataFrame, columns: dict[str, str] = METRIC_COLUMNS) -> DataFrame:
     """Canonical rows in long form: one row per series, metric and hour with a non-NULL value."""
     long = canonical.select(
         "series_id", "timestamp",
         F.explode(F.array(*[F.struct(F.lit(m).alias("metric"), F.col(c).cast("double").alias("value"))
-                            for m, c in METRIC_COLUMNS.items()])).alias("mv"))
+                            for m, c in columns.items()])).alias("mv"))
     return long.select("series_id", F.col("mv.metric").alias("metric"), "timestamp",
                        F.col("mv.value").alias("value")).filter(F.col("value").isNotNull())
 

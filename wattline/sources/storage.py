@@ -52,15 +52,33 @@ def read_telemetry_table(spark: SparkSession, path: str) -> DataFrame:
     return read_table(spark, path, TELEMETRY_SCHEMA)
 
 
-def read_runs_table(spark: SparkSession, path: str) -> DataFrame:
-    return read_table(spark, path, RUNS_SCHEMA)
+def dated(schema: T.StructType) -> T.StructType:
+    """A table's schema with the UTC date that it is partitioned by."""
+    return T.StructType(schema.fields + [T.StructField("date", T.DateType())])
 
 
-def read_quarantine(spark: SparkSession, path: str) -> DataFrame:
-    return read_table(spark, path, QUARANTINE_SCHEMA)
+def _read_dated(spark: SparkSession, path: str, schema: T.StructType, dates: list | None) -> DataFrame:
+    rows = read_table(spark, path, dated(schema))
+    if dates is not None:
+        rows = rows.filter(F.col("date").isin(dates))
+    return rows.select(*schema.names)
+
+
+def read_runs_table(spark: SparkSession, path: str, dates: list | None = None) -> DataFrame:
+    """Run-log rows, optionally only those of some fetch dates; the scan skips all others."""
+    return _read_dated(spark, path, RUNS_SCHEMA, dates)
+
+
+def read_quarantine(spark: SparkSession, path: str, dates: list | None = None) -> DataFrame:
+    """Quarantined polls, optionally only those of some fetch dates; the scan skips all others."""
+    return _read_dated(spark, path, QUARANTINE_SCHEMA, dates)
 
 
 def append(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
+    """Add rows to a table. Rows of one partition meet before they are written, so that it gets few files;
+    a large partition is dealt to several tasks."""
+    if partition_by:
+        df = df.hint("rebalance", *partition_by)
     writer = df.write.mode("append")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
