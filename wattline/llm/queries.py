@@ -7,7 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattline.llm import bpe, labels, near_texts, near_vectors, packing, pii, quality_classifier, quality_rules, secrets, toxicity, warc
+from wattline.llm import (
+    bpe, labels, mixing, near_texts, near_vectors, packing, pii, prefix_trie, quality_classifier, quality_rules, secrets, toxicity, warc, whitening,
+)
 from wattline.llm.stored import stored
 from wattline.session import fresh_dir
 
@@ -113,3 +115,19 @@ def near_duplicate_texts(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """Each vector's number of links, its component, and whether it is the one that stays."""
     return near_vectors.link_counts(table(spark, folder, "embeddings"))
+
+
+def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Each vector's place along the leading components of all different vectors, in standard deviations."""
+    vectors = table(spark, folder, "embeddings").select("vec_id", F.col("embedding").alias("vector"))
+    return whitening.whitened(vectors, whitening.fit(vectors))
+
+
+def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of each document a mix takes in which sources are held to target weights."""
+    return mixing.mix(table(spark, folder, "documents"))
+
+
+def conversation_prefixes(spark: SparkSession, folder: str) -> DataFrame:
+    """The trie of conversations that begin alike: members, leaves and savings of every shared beginning."""
+    return prefix_trie.nodes(prefix_trie.rebuilt(table(spark, folder, "conversations")))
