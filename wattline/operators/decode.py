@@ -27,6 +27,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import VariantType
 
 from wattline.functions import checks as C
 from wattline.functions import fuels as FU
@@ -63,14 +64,18 @@ def decode_polls(polls: DataFrame, keep_documents: bool = False) -> DataFrame:
     (from_text, to_text, actual/forecast with kinds), the decoded mix
     (entries, gas/nuclear/wind/solar shares), the chosen intensity, window
     timestamps, the reading hour, freshness and the six quality checks.
+    Documents are JSON texts, or variants where the landing was parsed already.
     """
     docs = ["intensity_json", "generation_json"] if keep_documents else []
     ident = ["poll_id", "series_id", "fetched_at"]
 
+    def is_text(name: str) -> bool:
+        return not isinstance(polls.schema[name].dataType, VariantType)
+
     parsed = polls.select(
-        *ident, *docs,
-        V.parse_strict(F.col("intensity_json")).alias("_iv"),
-        V.parse_strict(F.col("generation_json")).alias("_gv"),
+        *ident, *[F.col(d) if is_text(d) else F.to_json(d).alias(d) for d in docs],
+        *[(V.parse_strict(F.col(d)) if is_text(d) else F.col(d)).alias(v)
+          for d, v in (("intensity_json", "_iv"), ("generation_json", "_gv"))],
     )
 
     # Navigate to the current intensity record and generation record.

@@ -9,14 +9,17 @@ a pretrained model supplied by the user runs through ``applyInPandas``.
 from __future__ import annotations
 
 import sys
-from collections.abc import Callable
+import uuid
+from collections.abc import Callable, Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattline.functions import timestamps as TS
+from wattline.functions.loaded import loaded_once
 from wattline.operators.telemetry import metric_values
 from wattline.sources.tables import PREDICTIONS_SCHEMA
 
@@ -188,6 +191,35 @@ def model_forecast(canonical: DataFrame, model: Callable[[pd.DataFrame, int, pd.
     return values.groupBy("series_id", "metric").applyInPandas(run, schema=PREDICTIONS_SCHEMA)
 
 
+def batched_model_forecast(canonical: DataFrame, load: Callable[[], Callable[[pd.DataFrame, int], np.ndarray]],
+                           horizon: int = SEASON_HOURS) -> DataFrame:
+    """Forecast every series and metric with a pretrained model that takes many series in one call.
+
+    ``load()`` reads the model's weights; each Python worker calls it once and
+    keeps the model for all its tasks. The model is then called with
+    ``(histories, horizon)``, where every row of ``histories`` is one series and
+    metric with its ``issued_at`` and the arrays ``timestamps`` and ``values`` in
+    order of time, and returns one row of ``horizon`` values for each. Values
+    that are NaN give no forecast.
+    """
+    _ship_by_value(load)
+    key = uuid.uuid4().hex
+    points = F.sort_array(F.collect_list(F.struct("timestamp", "value")))
+    histories = metric_values(canonical).groupBy("series_id", "metric").agg(points.alias("p")).join(issue_times(canonical), "series_id").select(
+        "series_id", "metric", "issued_at", F.col("p.timestamp").alias("timestamps"), F.col("p.value").alias("values"))
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for rows in batches:
+            if len(rows):
+                predicted = np.asarray(loaded_once(key, load)(rows, horizon), float)
+                out = rows[["series_id", "metric", "issued_at"]].loc[rows.index.repeat(horizon)].reset_index(drop=True)
+                out["target_time"] = out["issued_at"] + pd.to_timedelta(np.tile(np.arange(1, horizon + 1), len(rows)), unit="h")
+                out["predicted"] = predicted.ravel()
+                yield out[out["predicted"].notna()]
+
+    return histories.mapInPandas(run, schema=PREDICTIONS_SCHEMA)
+
+
 def _ship_by_value(fn: Callable) -> None:
     """Serialize ``fn``'s module with the task, so workers need not have it installed."""
     module = sys.modules.get(getattr(fn, "__module__", ""), None)
@@ -207,6 +239,19 @@ def daily_profile_model(history: pd.DataFrame, horizon: int, issued_at: pd.Times
     return pd.DataFrame({"h": list(hs), "predicted": preds})
 
 
+def load_daily_profiles() -> Callable[[pd.DataFrame, int], np.ndarray]:
+    """The hour-of-day profile model for many series at once, in the form that ``batched_model_forecast`` loads."""
+    def predict(histories: pd.DataFrame, horizon: int) -> np.ndarray:
+        out = np.empty((len(histories), horizon))
+        for k, (issued, times, values) in enumerate(zip(histories["issued_at"], histories["timestamps"], histories["values"])):
+            hours = pd.DatetimeIndex(times).hour.to_numpy()
+            counts = np.bincount(hours, minlength=24)
+            profile = np.where(counts > 0, np.bincount(hours, values, minlength=24) / np.maximum(counts, 1), values[-1])
+            out[k] = profile[(issued.hour + np.arange(1, horizon + 1)) % 24]
+        return out
+    return predict
+
+
 # Reference SQL (DuckDB, over views named predictions and grid_telemetry)
 # stating what the reports above return; tests compare each report with it.
 

@@ -4,10 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from wattline.operators import forecasts, telemetry as TM
+from wattline.operators import forecasts, global_model, telemetry as TM
 from wattline.session import fresh_dir
 from wattline.sources import storage
 from wattline.sources import tables as T
@@ -42,3 +44,31 @@ def forecast_user_model(spark: SparkSession, folder: str,
     canonical = TM.canonical_hours(T.read_telemetry(spark, folder))
     rows = forecasts.model_forecast(canonical, model or forecasts.daily_profile_model, horizon)
     return append_predictions(spark, rows, _work_predictions(spark, folder, "forecast-model"))
+
+
+def forecast_user_model_batched(spark: SparkSession, folder: str,
+                                load: Callable[[], Callable[[pd.DataFrame, int], np.ndarray]] = forecasts.load_daily_profiles,
+                                horizon: int = forecasts.SEASON_HOURS) -> DataFrame:
+    """Forecast with a pretrained model that is loaded once per worker and takes many series in one call, and append."""
+    canonical = TM.canonical_hours(T.read_telemetry(spark, folder))
+    rows = forecasts.batched_model_forecast(canonical, load, horizon)
+    return append_predictions(spark, rows, _work_predictions(spark, folder, "forecast-batched"))
+
+
+def forecast_global_model(spark: SparkSession, folder: str, model: str | None = None) -> DataFrame:
+    """Forecast with one model of all series: a trial for each series' last day, and the day after it.
+
+    ``model`` is the lasting place of the model's weights. It is learned there
+    from the hours before the trial if it doesn't exist; a stored one is used as
+    it is. Only the forecasts for the coming day are added to the predictions.
+    """
+    canonical = TM.canonical_hours(T.read_telemetry(spark, folder)).checkpoint(eager=True)
+    model = model or f"{fresh_dir(spark, 'global-model')}/weights"
+    if not storage.exists(spark, model):
+        global_model.learn(canonical).write.parquet(model)
+    latest = forecasts.issue_times(canonical)
+    trial = latest.withColumn("issued_at", F.col("issued_at") - F.make_interval(hours=F.lit(forecasts.SEASON_HOURS)))
+    weights = spark.read.schema(global_model.WEIGHTS_SCHEMA).parquet(model)
+    rows = global_model.forecast(canonical, latest.union(trial), weights).checkpoint(eager=True)
+    append_predictions(spark, rows.join(latest, ["series_id", "issued_at"], "left_semi"), _work_predictions(spark, folder, "forecast-global"))
+    return rows
