@@ -42,6 +42,20 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
+def running_totals(sizes: Column) -> Column:
+    """0 and the sum up to each number. Built in pieces of about the root of their number, as an array is copied whenever it grows."""
+    grown = lambda numbers, start: F.aggregate(numbers, F.array(start), lambda sums, size: F.concat(sums, F.array(F.element_at(sums, -1) + size)))
+    zero, step = F.lit(0).cast("bigint"), F.ceil(F.sqrt(F.size(sizes))).cast("int")
+
+    def joined(blocks: Column) -> Column:
+        starts = grown(F.transform(blocks, lambda block: F.aggregate(block, zero, lambda total, size: total + size)), zero)
+        return let(starts, lambda starts: F.concat(F.array(zero), F.flatten(F.transform(
+            blocks, lambda block, k: let(grown(block, starts[k]), lambda sums: F.slice(sums, 2, F.size(block)))))))
+
+    blocks = F.transform(F.sequence(F.lit(0), F.greatest(step - 1, F.lit(0))), lambda k: F.slice(sizes, k * step + 1, step))
+    return let(blocks, joined)
+
+
 def spans(text: Column, pattern: str, group: int = 0, least: int = 1) -> Column:
     """Leftmost, non-overlapping matches whose group has at least so many characters: start, end (exclusive) and the group's text."""
     whole = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
@@ -49,9 +63,8 @@ def spans(text: Column, pattern: str, group: int = 0, least: int = 1) -> Column:
     size = lambda part: F.length(part).cast("bigint")
 
     def placed(parts: Column) -> Column:
-        ends = F.aggregate(parts, F.array(F.lit(0).cast("bigint")), lambda ends, part: F.concat(
-            ends, F.array(F.element_at(ends, -1) + size(part["gap"]) + F.coalesce(size(part["match"]), F.lit(0)))))
-        return let(ends, lambda ends: F.transform(parts, lambda part, k: F.struct(
+        sizes = F.transform(parts, lambda part: size(part["gap"]) + F.coalesce(size(part["match"]), F.lit(0)))
+        return let(let(sizes, running_totals), lambda ends: F.transform(parts, lambda part, k: F.struct(
             (ends[k] + size(part["gap"])).alias("start"), ends[k + 1].alias("end"), part["value"].alias("value"))))
 
     kept = F.filter(let(parts, placed), lambda span: F.coalesce(F.length(span["value"]) >= least, F.lit(False)))
@@ -80,7 +93,7 @@ def chance_ordinary(token: Column) -> Column:
 
     def correlation(codes: Column) -> Column:
         total = lambda values: F.aggregate(values, F.lit(0.0), lambda a, b: a + b)
-        return let(F.transform(codes, lambda code: code - total(codes) / length), lambda off: F.coalesce(F.try_divide(
+        return let(let(total(codes) / length, lambda mean: F.transform(codes, lambda code: code - mean)), lambda off: F.coalesce(F.try_divide(
             total(F.zip_with(F.slice(off, 1, F.size(off) - 1), F.slice(off, 2, F.size(off)), lambda a, b: a * b)), total(F.transform(off, lambda a: a * a))), F.lit(1.0)))
 
     unrelated = 1 - F.abs(let(F.transform(letters, lambda letter: F.ascii(letter).cast("double")), correlation)) * F.sqrt(length)
