@@ -14,6 +14,7 @@ import unicodedata
 from array import array
 from collections.abc import Callable, Iterator
 from functools import lru_cache
+from heapq import heapify, heappop, heappush
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +27,9 @@ from wattline.llm.batches import text_function
 #: A Python worker forgets its words' tokens when it remembers more words than this.
 REMEMBERED_WORDS = 300_000
 
+#: Words of more letters are merged with a heap.
+LONG_WORD = 256
+
 #: The rank of two tokens that never merge.
 NEVER = 1 << 40
 
@@ -72,6 +76,7 @@ class WordBpe:
             self.names[k] = token
         cut = len(self.suffix)
         self.last = {token[:-cut]: k for token, k in self.ids.items() if token.endswith(self.suffix)}
+        self.longest_last = max(map(len, self.last))
         self.inner = {token: k for token, k in self.ids.items() if not token.endswith(self.suffix)}
         self.longest: dict[str, int] = {}  # by a token's first two letters
         for token in self.inner:
@@ -83,6 +88,8 @@ class WordBpe:
 
     def merge(self, tokens: list[int]) -> list[int]:
         """Exact merging: join the neighbours of lowest rank, the first of them first, until no pair has a rank."""
+        if len(tokens) > LONG_WORD:
+            return self.merge_long(tokens)
         rank, joined = self.ranks.get, self.joined
         ranks = [rank(left << 20 | right, NEVER) for left, right in zip(tokens, tokens[1:])]
         while ranks and (lowest := min(ranks)) < NEVER:
@@ -95,6 +102,27 @@ class WordBpe:
                 ranks[k] = rank(tokens[k] << 20 | tokens[k + 1], NEVER)
         return tokens
 
+    def merge_long(self, tokens: list[int]) -> list[int]:
+        """The same for words of any length: pairs wait in a heap, by rank and then by place, and tokens know their neighbours."""
+        rank, end = self.ranks.get, len(tokens)
+        after, before = list(range(1, end + 1)), list(range(-1, end - 1))
+        heap = [(found, k) for k in range(end - 1) if (found := rank(tokens[k] << 20 | tokens[k + 1])) is not None]
+        heapify(heap)
+        while heap:
+            lowest, k = heappop(heap)
+            right = after[k]
+            # A pair counts only if both tokens are still there as they were.
+            if tokens[k] < 0 or right == end or rank(tokens[k] << 20 | tokens[right]) != lowest:
+                continue
+            tokens[k], tokens[right] = self.joined[lowest], -1
+            after[k] = following = after[right]
+            if following < end:
+                before[following] = k
+            for left in (before[k], k):
+                if left >= 0 and after[left] < end and (found := rank(tokens[left] << 20 | tokens[after[left]])) is not None:
+                    heappush(heap, (found, left))
+        return [token for token in tokens if token >= 0]
+
     def letters_of(self, token: str) -> list[int]:
         """The one-character tokens that a token or a word is made of; the suffix stays with the last."""
         if token.endswith(self.suffix):
@@ -106,7 +134,7 @@ class WordBpe:
         """Longest tokens first to last; the last one carries the suffix."""
         out, start, end = [], 0, len(word)
         last, inner, longest = self.last, self.inner, self.longest.get
-        while (token := last.get(word[start:])) is None:
+        while end - start > self.longest_last or (token := last.get(word[start:])) is None:
             stop = min(end - 1, start + longest(word[start : start + 2], 1))
             while (token := inner.get(word[start:stop])) is None:
                 stop -= 1
