@@ -19,6 +19,7 @@ import pyarrow as pa
 import tiktoken
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from wattline.llm.batches import bound_batches, text_function
 from wattline.llm.bpe import REMEMBERED_WORDS, byte_letters
@@ -29,12 +30,23 @@ WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)
 #: White space other than single blanks and line ends between words; \0 marks the starts of lines below.
 UNEVEN = re.compile(r"[ \n][ \n]|[\t\v\f\r\x00\x1c-\x1f\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]")
 
+#: White space as long as this is rare.
+LONG_BLANK = re.compile(r"\s{65536}")
+
 #: Documents that are packed together, on average.
 GROUP_DOCUMENTS = 4096
 
 PIECE = "struct<start: bigint, length: bigint, ids_crc32: bigint, doc_tokens: bigint>"
 
 
+def plain_tokenizer(spec: bytes) -> Tokenizer:
+    """The tokenizer of a file, less any truncation and padding."""
+    tokenizer = Tokenizer.from_str(spec.decode())
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    return tokenizer
+
+
 class ByteBpe:
     """A byte-level vocabulary, by the content of its tokenizer file; remembers the tokens of words."""
 
@@ -49,6 +61,7 @@ class ByteBpe:
         self.words = tiktoken.Encoding("words", pat_str=WORDS, mergeable_ranks=ranks, special_tokens={})
         self.line_end = array("i", self.words.encode_ordinary("\n")).tobytes()
         self.known: dict[str, bytes] = {}
+        self.slow = lru_cache(lambda: plain_tokenizer(spec))
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Token ids of each text as packed 32-bit integers; special tokens in the text are recognised.
@@ -64,7 +77,9 @@ class ByteBpe:
         return [b"".join(map(known, own)) if own else self.encode_uneven(text) for text, own in zip(texts, parts)]
 
     def encode_uneven(self, text: str) -> bytes:
-        """Any text, without the look-up."""
+        """Any text, without the look-up. The fast library can't tell words apart around very long white space; a slower one can."""
+        if LONG_BLANK.search(text):
+            return array("i", self.slow().encode(text, add_special_tokens=False).ids).tobytes()
         return b"".join(self.special[part] if k % 2 else array("i", self.words.encode_ordinary(part)).tobytes()
                         for k, part in enumerate(self.split_special.split(text)))
 
