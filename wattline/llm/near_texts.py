@@ -179,6 +179,7 @@ def block_ties(buckets: DataFrame, found: DataFrame, texts: DataFrame, table: np
     parts = F.ceil(F.greatest(F.sum("n") / BLOCK_TEXTS, F.sum("bytes") / BLOCK_BYTES)).alias("parts")
     piles = counts.select("bucket", "class", "pile").join(counts.groupBy("pile").agg(parts), "pile")
     dealt = known.select("bucket", "doc_id", "class").join(piles, ["bucket", "class"]).withColumn("block", F.xxhash64("pile", F.pmod(F.xxhash64("doc_id"), "parts")))
+    dealt = stored(dealt.select("bucket", "doc_id", "class", "block"), "dealt")
     rows = F.collect_list(F.struct("class", "text")).alias("rows")
     blocks = dealt.join(texts, "doc_id").groupBy("bucket", "block").agg(rows, F.min("class").alias("least"), F.max("class").alias("most"))
     if across:
@@ -223,7 +224,9 @@ def classes(documents: DataFrame) -> DataFrame:
     ends = stored(buckets.groupBy("bucket").agg(*ends).where("first < last"), "ends")
     met = buckets.join(ends, "bucket").selectExpr("doc_id as a", "inline(array(struct(first as b), struct(last as b)))")
     pairs = stored(met.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "pairs")
-    side = lambda name: texts.select(F.col("doc_id").alias(name), F.col("text").alias(f"text_{name}"))
+    # Most texts have met no other, and needn't be sent anywhere.
+    met_ids = {name: stored(pairs.select(F.col(name).alias("doc_id")).distinct(), f"met-{name}") for name in ("a", "b")}
+    side = lambda name: texts.join(met_ids[name], "doc_id", "left_semi").select(F.col("doc_id").alias(name), F.col("text").alias(f"text_{name}"))
 
     def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
