@@ -180,17 +180,24 @@ def block_ties(buckets: DataFrame, found: DataFrame, texts: DataFrame, table: np
     piles = counts.select("bucket", "class", "pile").join(counts.groupBy("pile").agg(parts), "pile")
     dealt = known.select("bucket", "doc_id", "class").join(piles, ["bucket", "class"]).withColumn("block", F.xxhash64("pile", F.pmod(F.xxhash64("doc_id"), "parts")))
     dealt = stored(dealt.select("bucket", "doc_id", "class", "block"), "dealt")
-    rows = F.collect_list(F.struct("class", "text")).alias("rows")
-    blocks = dealt.join(texts, "doc_id").groupBy("bucket", "block").agg(rows, F.min("class").alias("least"), F.max("class").alias("most"))
+    ids = dealt.groupBy("bucket", "block").agg(F.min("class").alias("least"), F.max("class").alias("most"))
+    # Which blocks are compared is known before any text is sent.
     if across:
-        blocks = stored(blocks, "blocks")
-        ids = blocks.select("bucket", "block", "least", "most")
+        ids = stored(ids, "block-ids")
         pairs = ids.join(ids.toDF("bucket", "other", "other_least", "other_most"), "bucket").where("block <= other")
-        pairs = pairs.where("least(least, other_least) < greatest(most, other_most)").select("bucket", "block", "other")
+        pairs = stored(pairs.where("least(least, other_least) < greatest(most, other_most)").select("bucket", "block", "other"), "block-pairs")
+        compared_blocks = pairs.select("bucket", "block").union(pairs.select("bucket", "other")).distinct()
+    else:
+        compared_blocks = ids.where("least < most").select("bucket", "block")
+    needed = stored(dealt.join(compared_blocks, ["bucket", "block"], "left_semi"), "needed")
+    sent = texts.join(stored(needed.select("doc_id").distinct(), "needed-ids"), "doc_id", "left_semi")
+    blocks = needed.join(sent, "doc_id").groupBy("bucket", "block").agg(F.collect_list(F.struct("class", "text")).alias("rows"))
+    if across:
+        blocks = stored(blocks, "blocks")
         others = blocks.select("bucket", F.col("block").alias("other"), F.col("rows").alias("other_rows"))
         tiles = pairs.join(blocks, ["bucket", "block"]).join(others, ["bucket", "other"]).select("rows", "other_rows")
     else:
-        tiles = blocks.where("least < most").select("rows")
+        tiles = blocks.select("rows")
 
     def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -222,7 +229,9 @@ def classes(documents: DataFrame) -> DataFrame:
     buckets = stored(texts.select("doc_id", F.octet_length("text").cast("bigint").alias("bytes"), F.explode(keys("text")).alias("bucket")), "buckets")
     ends = [F.min("doc_id").alias("first"), F.max("doc_id").alias("last"), F.count("*").alias("n"), F.sum("bytes").alias("total")]
     ends = stored(buckets.groupBy("bucket").agg(*ends).where("first < last"), "ends")
-    met = buckets.join(ends, "bucket").selectExpr("doc_id as a", "inline(array(struct(first as b), struct(last as b)))")
+    # Most buckets hold one text only, and are read no further.
+    buckets = stored(buckets.join(ends, "bucket"), "shared-buckets")
+    met = buckets.selectExpr("doc_id as a", "inline(array(struct(first as b), struct(last as b)))")
     pairs = stored(met.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "pairs")
     # Most texts have met no other, and needn't be sent anywhere.
     met_ids = {name: stored(pairs.select(F.col(name).alias("doc_id")).distinct(), f"met-{name}") for name in ("a", "b")}
@@ -242,7 +251,7 @@ def classes(documents: DataFrame) -> DataFrame:
     found = stored(components(links.union(members)), "classes")
     # The first and the last text have met all others of their bucket; within blocks, all texts of a bucket of one block meet.
     for across, unsettled in ((False, F.col("n") > 3), (True, (F.col("n") > BLOCK_TEXTS) | (F.col("total") > BLOCK_BYTES))):
-        left = buckets.join(ends.where(unsettled).select("bucket"), "bucket")
+        left = buckets.where(unsettled).select("bucket", "doc_id", "bytes")
         more = block_ties(left, found, texts, table, across)
         if not more.isEmpty():
             found = stored(components(found.toDF("a", "b").union(more)), "classes")
