@@ -6,6 +6,7 @@ to any store Spark can write and only complete files are ever seen. The reader g
 
 from __future__ import annotations
 
+import gzip
 import io
 import zlib
 from collections.abc import Iterator
@@ -14,7 +15,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattline.llm.batches import bound_batches
+from wattline.llm.batches import BATCH_BYTES, bound_batches
+from wattline.llm.stored import stored
 
 #: Payloads below this many bytes are stored again rather than referred to.
 REVISIT_BYTES = 1000
@@ -50,11 +52,12 @@ def write_archives(pages: DataFrame, path: str, date: str = "2025-01-01T00:00:00
         "page_id", F.regexp_replace("url", r"[\r\n]", "").alias("url"), F.coalesce("html", F.lit("")).alias("html")
     ).withColumn("digest", F.sha1(F.col("html").cast("binary")))
     large = F.octet_length("html") >= revisit_bytes
-    stored = (
+    repeated = (
         page.where(large).groupBy("digest").agg(F.max("page_id").alias("original"), F.min("page_id").alias("least"))
         .where("original > least").select("digest", "original")
     )
-    page = page.join(stored, "digest", "left")
+    # Its size is known once it is written: Spark sends it to the pages, or splits the pages of a digest that very many share.
+    page = page.join(stored(repeated, "repeated-payloads"), "digest", "left")
     revisit = large & (F.col("original") != F.col("page_id"))
     name = lambda kind, page_id="page_id": F.concat(F.lit("urn:capture:"), F.col(page_id).cast("string"), F.lit(f":{kind}"))
     angled = lambda column: F.concat(F.lit("<"), column, F.lit(">"))
@@ -82,32 +85,33 @@ def headers_of(lines: bytes) -> dict[str, str]:
     return {name.strip().lower().decode("utf-8", "replace"): value.strip().decode("utf-8", "replace") for name, _, value in pairs}
 
 
-def records_of(content: bytes) -> Iterator[tuple]:
-    """The records of one archive file, plain or gzipped as a whole or record by record; broken ends are left out."""
+def blocks_of(content: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
+    """Headers and block of each record of an archive file, plain or gzipped as a whole or record by record.
+
+    Only one record at a time is unpacked. What follows a broken or unfinished record is left out.
+    """
+    stream = io.BytesIO(content)
     if content[:2] == b"\x1f\x8b":
-        plain = bytearray()
-        while content:
-            member = zlib.decompressobj(31)
-            try:
-                plain += member.decompress(content)
-            except zlib.error:
-                break
-            content = member.unused_data
-    else:
-        plain = content
-    stream = io.BytesIO(plain)
-    view = memoryview(plain)
-    while line := stream.readline():
-        if not line.startswith(b"WARC/"):
-            continue
-        start = stream.tell()
-        end = plain.find(b"\r\n\r\n", start)
-        named = headers_of(bytes(view[start:end])) if end >= 0 else {}
-        length = int(named.get("content-length", -1))
-        if length < 0 or end + 4 + length > len(plain):
-            return
-        block = bytes(view[end + 4 : end + 4 + length])
-        stream.seek(end + 4 + length)
+        stream = gzip.GzipFile(fileobj=stream)
+    try:
+        while line := stream.readline():
+            if line.startswith(b"WARC/"):
+                lines = []
+                while (line := stream.readline()).strip():
+                    lines.append(line)
+                named = headers_of(b"".join(lines))
+                length = named.get("content-length", "")
+                block = stream.read(int(length)) if length.isdecimal() else b""
+                if not length.isdecimal() or len(block) < int(length):
+                    return
+                yield named, block
+    except (EOFError, OSError, zlib.error):
+        return
+
+
+def records_of(content: bytes) -> Iterator[tuple]:
+    """The records of one archive file as rows."""
+    for named, block in blocks_of(content):
         status, fields, payload = None, {}, block
         if named.get("content-type", "").startswith("application/http"):
             head, _, payload = block.partition(b"\r\n\r\n")
@@ -129,13 +133,21 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
         "date": pa.string(), "payload_digest": pa.string(), "http_status": pa.string(), "fields": pa.map_(pa.string(), pa.string()), "payload": pa.binary(),
     }
 
+    def batch_of(rows: list[tuple]) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(column, kind) for column, kind in zip(zip(*rows), types.values())], names=list(types))
+
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for file in batch.column(0):
-                rows = list(records_of(file.as_py()))
-                for k in range(0, len(rows), 500):
-                    columns = zip(*rows[k : k + 500])
-                    yield pa.RecordBatch.from_arrays([pa.array(c, kind) for c, kind in zip(columns, types.values())], names=list(types))
+                rows, size = [], 0
+                for row in records_of(file.as_py()):
+                    rows.append(row)
+                    size += len(row[-1])
+                    if size >= BATCH_BYTES or len(rows) == 500:
+                        yield batch_of(rows)
+                        rows, size = [], 0
+                if rows:
+                    yield batch_of(rows)
 
     bound_batches(spark)
     return spark.read.format("binaryFile").load(path).select("content").mapInArrow(parse, RECORD)
