@@ -1,8 +1,9 @@
 """Near-duplicate vectors by tiled comparison in the order of their principal components.
 
 Unit vectors as similar as asked differ little in every direction, so only vectors in the same or neighbouring cells of the
-space of the leading components can be linked. Cells are cut into blocks of bounded size, and pairs of blocks are compared
-as tiles: the products of the leading components add up first, the norms of the rest bound what is still to come, and a tile
+space of the leading components can be linked. Vectors in the order of their cells are cut into blocks of bounded size, and
+blocks with neighbouring cells are compared as tiles. Each vector travels once for each block that it meets, so blocks are
+large, and a tile is worked off in small squares: the products of the leading components add up first, the norms of the rest bound what is still to come, and a square
 stops as soon as no pair can reach the threshold. What is left is decided by the full cosine in double precision. Tiles
 return counts and one tie for each vector, not pairs, so a large group of near copies stays small.
 """
@@ -16,7 +17,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.ml.feature import PCA
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattline.llm.batches import bound_batches
@@ -26,8 +27,14 @@ from wattline.llm.stored import stored
 #: Cosine from which vectors are linked.
 COSINE = 0.95
 
-#: Vectors that a block holds on average at most, and leading components that make the cells.
-BLOCK, CELL_COMPONENTS = 512, 3
+#: Bytes that the vectors of a block take on average at most in double precision, and vectors along a side of a square.
+BLOCK_BYTES, SQUARE = 1 << 22, 1024
+
+#: Blocks that vectors of one length are cut into at least, so that small tables are spread over several tasks too.
+LEAST_BLOCKS = 16
+
+#: Leading components that make the cells. Unit vectors have few cells in them: (2 / cell width + 2) ** 3 at most.
+CELL_COMPONENTS = 3
 
 #: Components whose products are added up before each look at the bound.
 STEPS = (4, 8, 16, 32)
@@ -110,35 +117,49 @@ def link_counts(vectors: DataFrame, cosine: float = COSINE) -> DataFrame:
     kind = dict(named.dtypes)["vector"]
     cells = firsts.select("vec_id", "copies", "vector").mapInArrow(placed, f"vec_id bigint, copies bigint, vector {kind}, cell array<bigint>")
     cells = stored(cells.withColumn("cell", F.concat(F.array(F.size("vector").cast("bigint")), "cell")), "cells")
-    counts = cells.groupBy("cell").agg(F.ceil(F.count("*") / BLOCK).alias("parts"))
-    dealt = cells.join(counts, "cell").withColumn("part", F.pmod(F.xxhash64("vec_id"), "parts"))
-    blocks = stored(dealt.groupBy("cell", "part").agg(F.collect_list(F.struct("vec_id", "copies", "vector")).alias("rows")), "blocks")
-    ids = blocks.select("cell", "part")
-    # Of the neighbouring cells, half are looked at from here and half from there.
-    steps = F.array(*(F.array(*map(F.lit, (0, *step))).cast("array<bigint>") for step in product((-1, 0, 1), repeat=leading) if step >= (0,) * leading))
-    near = ids.select("cell", "part", F.explode(steps).alias("step")).withColumn("other_cell", F.zip_with("cell", "step", lambda a, b: a + b))
-    pairs = near.join(ids.select(F.col("cell").alias("other_cell"), F.col("part").alias("other_part")), "other_cell")
-    pairs = pairs.where((F.col("cell") != F.col("other_cell")) | (F.col("part") <= F.col("other_part"))).drop("step")
-    tiles = pairs.join(blocks, ["cell", "part"]).join(blocks.toDF("other_cell", "other_part", "other_rows"), ["other_cell", "other_part"])
+    # The vectors of a cell take consecutive places, in the order of their hashes; a block is a run of places.
+    of_length = Window.partitionBy(F.element_at("cell", 1))
+    counts = cells.groupBy("cell").agg(F.count("*").alias("held"))
+    counts = counts.withColumn("start", F.sum("held").over(of_length.orderBy("cell")) - F.col("held"))
+    most = F.least(F.lit(max(1, BLOCK_BYTES // (8 * size))), F.ceil(F.sum("held").over(of_length) / LEAST_BLOCKS))
+    dealt = cells.join(F.broadcast(counts.withColumn("most", most)), "cell")
+    place = F.col("start") + F.pmod(F.xxhash64("vec_id"), "held")
+    dealt = dealt.withColumn("block", F.array(F.element_at("cell", 1), F.floor(place / F.col("most"))))
+    blocks = dealt.groupBy("block").agg(F.collect_list(F.struct("vec_id", "copies", "vector")).alias("rows"), F.collect_set("cell").alias("cells"))
+    blocks = stored(blocks, "blocks")
+    ids = blocks.select("block", F.explode("cells").alias("cell"))
+    steps = F.array(*(F.array(*map(F.lit, (0, *step))).cast("array<bigint>") for step in product((-1, 0, 1), repeat=leading)))
+    near = ids.select("block", F.explode(F.transform(steps, lambda step: F.zip_with("cell", step, lambda a, b: a + b))).alias("cell")).distinct()
+    pairs = near.join(ids.toDF("other_block", "cell"), "cell").select("block", "other_block").distinct()
+    # Of both orders of a pair one is kept, in turns, so that all blocks are the second one about equally often.
+    odd = (F.element_at("block", 2) + F.element_at("other_block", 2)) % 2 == 1
+    pairs = pairs.where(F.when(odd, F.col("block") > F.col("other_block")).otherwise(F.col("block") <= F.col("other_block")))
+    rows = blocks.select("block", "rows")
+    tiles = pairs.join(rows, "block").join(rows.toDF("other_block", "other_rows").hint("merge"), "other_block")
+
+    def squares(tile: list[tuple[np.ndarray, ...]], alone: bool) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        (ids, copies, left), (others, other_copies, right) = tile
+        for i in range(0, len(ids), SQUARE):
+            for j in range(i if alone else 0, len(others), SQUARE):
+                a, b = slice(i, i + SQUARE), slice(j, j + SQUARE)
+                links = linked(left[a], right[b], axes, cosine)
+                links &= ids[a][:, None] != others[b]
+                if links.any():
+                    up, down = ties(links, ids[a], others[b])
+                    yield ids[a], links @ other_copies[b], up
+                    if not alone or i != j:
+                        yield others[b], copies[a] @ links, down
 
     def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for k in range(len(batch)):
                 sides = [batch.column(name)[k].values for name in ("rows", "other_rows")]
-                left, right = (units(side.field("vector"), size) for side in sides)
-                ids, others = (side.field("vec_id").to_numpy() for side in sides)
-                copies, other_copies = (side.field("copies").to_numpy() for side in sides)
-                links = linked(left, right, axes, cosine)
-                links &= ids[:, None] != others
-                up, down = ties(links, ids, others)
-                out = [(ids, links @ other_copies, up)]
-                if ids[0] not in others:
-                    out.append((others, copies @ links, down))
-                for own, found, tied in out:
+                tile = [(side.field("vec_id").to_numpy(), side.field("copies").to_numpy(), units(side.field("vector"), size)) for side in sides]
+                for own, found, tied in squares(tile, batch.column("alone")[k].as_py()):
                     full = found > 0
                     yield pa.RecordBatch.from_arrays([pa.array(own[full]), pa.array(found[full]), pa.array(tied[full])], names=["a", "n", "b"])
 
-    found = stored(tiles.select("rows", "other_rows").mapInArrow(compared, "a bigint, n bigint, b bigint"), "ties")
+    found = stored(tiles.selectExpr("block = other_block as alone", "rows", "other_rows").mapInArrow(compared, "a bigint, n bigint, b bigint"), "ties")
     linked_to = found.groupBy("a").agg(F.sum("n").alias("n"))
     summary = groups.join(linked_to, F.col("first") == F.col("a"), "left").join(components(found), F.col("first") == F.col("node"), "left")
     summary = stored(summary.select("same", (F.coalesce("n", F.lit(0)) + F.col("copies") - 1).alias("n_links"), F.coalesce("component", "first").alias("component_id")), "summary")
