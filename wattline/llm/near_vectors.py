@@ -10,7 +10,7 @@ return counts and one tie for each vector, not pairs, so a large group of near c
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from itertools import product
 
 import numpy as np
@@ -37,10 +37,10 @@ LEAST_BLOCKS = 16
 CELL_COMPONENTS = 3
 
 #: Components whose products are added up before each look at the bound.
-STEPS = (4, 8, 16, 32)
+STEPS = (16, 32)
 
-#: Rounding that the bound allows for.
-SLACK = 1e-9
+#: Rounding that the width of cells allows for, and that bounds in single precision allow for.
+SLACK, BOUND_SLACK = 1e-9, 1e-5
 
 
 def principal_axes(vectors: DataFrame, size: int) -> np.ndarray:
@@ -61,17 +61,30 @@ def units(vectors: pa.Array, size: int) -> np.ndarray:
     return rows / np.linalg.norm(rows, axis=1, keepdims=True)
 
 
-def linked(left: np.ndarray, right: np.ndarray, axes: np.ndarray, cosine: float) -> np.ndarray:
-    """Which rows of two blocks of unit vectors have at least the given cosine."""
-    a, b = left @ axes, right @ axes
-    so_far, done = np.zeros((len(a), len(b))), 0
-    for step in (step for step in STEPS if step < a.shape[1]):
-        so_far += a[:, done:step] @ b[:, done:step].T
-        rest = np.outer(np.linalg.norm(a[:, step:], axis=1), np.linalg.norm(b[:, step:], axis=1))
-        possible, done = so_far + rest >= cosine - SLACK, step
-        if not possible.any():
+def summands(rows: np.ndarray, axes: np.ndarray, sign: int) -> list[np.ndarray]:
+    """For each step, factors whose products with those of the opposite sign raise one bound of the cosine to the next.
+
+    A step adds the products of its components and of the norms of what follows them, and takes back the norms before.
+    """
+    turned, found, done, before = rows @ axes, [], 0, None
+    for step in (step for step in STEPS if step < turned.shape[1]):
+        rest = np.linalg.norm(turned[:, step:], axis=1)[:, None]
+        columns = [turned[:, done:step], rest] if before is None else [turned[:, done:step], rest, sign * before]
+        found.append(np.hstack(columns).astype(np.float32))
+        done, before = step, rest
+    return found
+
+
+def linked(left: np.ndarray, right: np.ndarray, steps: Iterable[tuple[np.ndarray, np.ndarray]], cosine: float) -> np.ndarray:
+    """Which rows of two sets of unit vectors have at least the given cosine; `steps` holds the summands of both sides."""
+    bound = np.zeros((len(left), len(right)), np.float32)
+    for a, b in steps:
+        bound += a @ b.T
+        possible = bound >= cosine - BOUND_SLACK
+        count = np.count_nonzero(possible)
+        if not count:
             return possible
-        if possible.mean() < 0.02:
+        if count < 0.02 * possible.size:
             i, j = np.nonzero(possible)
             possible[i, j] = np.einsum("ij,ij->i", left[i], right[j]) >= cosine
             return possible
@@ -139,10 +152,11 @@ def link_counts(vectors: DataFrame, cosine: float = COSINE) -> DataFrame:
 
     def squares(tile: list[tuple[np.ndarray, ...]], alone: bool) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         (ids, copies, left), (others, other_copies, right) = tile
+        steps = list(zip(summands(left, axes, 1), summands(right, axes, -1)))
         for i in range(0, len(ids), SQUARE):
             for j in range(i if alone else 0, len(others), SQUARE):
                 a, b = slice(i, i + SQUARE), slice(j, j + SQUARE)
-                links = linked(left[a], right[b], axes, cosine)
+                links = linked(left[a], right[b], ((x[a], y[b]) for x, y in steps), cosine)
                 links &= ids[a][:, None] != others[b]
                 if links.any():
                     up, down = ties(links, ids[a], others[b])
