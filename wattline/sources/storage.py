@@ -28,6 +28,25 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory()
 
 
+def children(spark: SparkSession, path: str) -> list[str]:
+    """Paths of what lies directly in the folder ``path``; none when it doesn't exist."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return sorted(f"{path}/{found.getPath().getName()}" for found in fs.listStatus(hpath)) if fs.exists(hpath) else []
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Move a file within its file system, unless an earlier call has done so; a file at ``target`` is never replaced."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    old, new = path(source), path(target)
+    fs = old.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.exists(new) and not fs.exists(old):
+        return
+    fs.mkdirs(new.getParent())
+    if fs.exists(new) or not fs.rename(old, new):
+        raise OSError(f"cannot move {source} to {target}")
+
+
 def create_if_absent(spark: SparkSession, path: str, schema: T.StructType,
                      partition_by: list[str] | None = None) -> bool:
     """Create an empty table at ``path`` unless something is already there.
