@@ -31,7 +31,7 @@ def generation_ingest(decoded: DataFrame) -> DataFrame:
         F.col("e.pos").alias("pos"),
         F.col("e.fuel").alias("fuel"),
         F.col("e.perc").alias("perc"),
-        F.col("e.perc_kind").alias("perc_kind"),
+        FU.perc_kind(F.col("e")).alias("perc_kind"),
     ).distinct()
 
 
