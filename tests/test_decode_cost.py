@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from wattline.operators.decode import decode_polls
+from wattline.plans import ingest
 from wattline.sources import tables as T
 
 
@@ -12,3 +13,8 @@ def test_mix_entries_are_read_in_two_passes(spark):
     assert "transform(" in plan
     entries = [line for line in plan.splitlines() if " AS entries#" in line]
     assert entries and max(line.count("transform(") for line in entries) == 2
+
+
+def test_ingest_keeps_only_the_columns_it_writes(spark):
+    kept = ingest.batch_view(spark.createDataFrame([], T.POLLS_SCHEMA)).columns
+    assert not {"entries", "to_ts", "from_text", "chosen_value", "gas_ok", "age_hours"} & set(kept)
