@@ -18,3 +18,8 @@ def test_mix_entries_are_read_in_two_passes(spark):
 def test_ingest_keeps_only_the_columns_it_writes(spark):
     kept = ingest.batch_view(spark.createDataFrame([], T.POLLS_SCHEMA)).columns
     assert not {"entries", "to_ts", "from_text", "chosen_value", "gas_ok", "age_hours"} & set(kept)
+
+
+def test_times_are_not_parsed_by_a_pattern(spark):
+    decoded = decode_polls(spark.createDataFrame([], T.POLLS_SCHEMA)).select("from_ts", "to_ts", "hour")
+    assert "gettimestamp" not in decoded._jdf.queryExecution().optimizedPlan().toString().lower()

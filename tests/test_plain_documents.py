@@ -5,8 +5,10 @@ All documents below are made up for the test.
 
 from __future__ import annotations
 
+import json
 from datetime import timezone
 
+import pyarrow as pa
 import pytest
 from brute_decode import decode
 from pyspark.sql import functions as F
@@ -29,6 +31,21 @@ def test_plain_documents_need_no_variants(spark):
     assert [r.entries and [tuple(e) for e in r.entries] for r in found] == [[(e["fuel"], e["perc"]) for e in GOOD_MIX]] * 2 + [None]
 
 
+def test_published_forms_are_read_without_parsing_each_document():
+    closer = [json.dumps(json.loads(d), separators=(",", ":")) for d in (READING, MIX)]
+    wider = [json.dumps(json.loads(d), indent=2) for d in (READING, MIX)]
+    repeated = READING.replace('"actual": 161', '"actual": 161, "actual": 162')
+    expected = [plain._reading(READING)] * 3 + [None] * 3
+    found = plain._published_readings(pa.array([READING, closer[0], wider[0], repeated, READING + "x", None]))
+    assert [r and tuple(r.values()) for r in found.to_pylist()] == expected
+    mixes = pa.array([MIX, None, closer[1], generation([{"fuel": "GAS", "perc": -0.0}, {"fuel": "gas", "perc": 2}], as_list=True), MIX + "]", wider[1]])
+    known = [plain._shares(MIX), None, plain._shares(MIX), (2, 0.0, 0.0, 0.0, 0.0), None, plain._shares(MIX)]
+    assert [r and tuple(r.values()) for r in plain._published_shares(mixes).to_pylist()] == known
+    entries = plain._published_entries(mixes).to_pylist()
+    assert [e and [tuple(x.values()) for x in e] for e in entries] == [
+        plain._entries(MIX), None, plain._entries(MIX), [("GAS", 0.0), ("gas", 2.0)], None, plain._entries(MIX)]
+
+
 ODD = {
     "text after the document": (READING + "x", MIX + " {}"),
     "not a number": (READING.replace("161", "NaN"), MIX.replace("45.5", "Infinity")),
