@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from wattline.operators import hourly
 from wattline.operators.decode import decode_polls
 from wattline.plans import ingest
 from wattline.sources import tables as T
@@ -23,3 +24,9 @@ def test_ingest_keeps_only_the_columns_it_writes(spark):
 def test_times_are_not_parsed_by_a_pattern(spark):
     decoded = decode_polls(spark.createDataFrame([], T.POLLS_SCHEMA)).select("from_ts", "to_ts", "hour")
     assert "gettimestamp" not in decoded._jdf.queryExecution().optimizedPlan().toString().lower()
+
+
+def test_only_the_winners_of_the_hours_are_shuffled(spark):
+    decoded = decode_polls(spark.createDataFrame([], T.POLLS_SCHEMA))
+    plan = hourly.hour_winners(decoded)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Aggregate [") == 1

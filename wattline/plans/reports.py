@@ -125,7 +125,7 @@ def hour_occupancy(spark, folder):
 
 def new_hours(spark, folder):
     """First-per-hour rows whose hour stored telemetry does not hold yet."""
-    return hourly.new_hours(hourly.first_per_hour(decoded(spark, folder)), T.read_telemetry(spark, folder))
+    return hourly.new_hours(hourly.hour_winners(decoded(spark, folder)), T.read_telemetry(spark, folder))
 
 
 def run_outcomes(spark, folder):
@@ -355,7 +355,7 @@ def half_hourly_curve(spark, folder):
 
 def telemetry_replay_audit(spark, folder):
     """Stored telemetry compared hour by hour with what the landed polls give."""
-    return reconcile.replay_audit(canonical(spark, folder), hourly.first_per_hour(decoded(spark, folder)))
+    return reconcile.replay_audit(canonical(spark, folder), hourly.hour_winners(decoded(spark, folder)))
 
 
 def late_actuals(spark, folder):
